@@ -362,6 +362,17 @@ def exact_searcher(block: np.ndarray, metric: str, q: np.ndarray, k: int) -> lis
 # The Spark plan
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Use every core: a table read as fewer partitions than the cluster's
+    parallelism (one large file, one row group) is spread round-robin first.
+    Inputs that already have enough partitions are left as they are."""
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def merge_topk(partial: DataFrame) -> DataFrame:
     """Merge partial top-k lists into the final ranking per query."""
     w = Window.partitionBy("query_id").orderBy(F.asc_nulls_last("distance"), F.asc("id"))
@@ -424,7 +435,7 @@ def knn_search(
         def run(batches):
             yield from topk_stream(batches, bqb.value, **opts)
 
-        partial = cands.mapInArrow(run, PARTIAL_SCHEMA)
+        partial = spread(cands).mapInArrow(run, PARTIAL_SCHEMA)
     else:
         partial = _blocked_partial(
             cands, q, vec_col=vec_col, id_col=id_col, dim=dim, metric=metric, k=k,
@@ -463,6 +474,71 @@ def _blocked_partial(cands, q, *, vec_col, id_col, dim, metric, k, include_inval
     return left.groupBy("_qc", "_cb").cogroup(right.groupBy("_qc", "_cb")).applyInArrow(run, PARTIAL_SCHEMA)
 
 
+def grouped_knn_search(
+    candidates: DataFrame,
+    queries: DataFrame,
+    keys: list[str],
+    *,
+    vec_col: str,
+    dim: int,
+    metric: str,
+    k: int | None = None,
+    id_col: str = "id",
+    filtered: bool = False,
+    block_rows: int = DEFAULT_BLOCK_ROWS,
+    merge: bool = True,
+) -> DataFrame:
+    """Exact top-k per query among the candidates sharing one of its group keys.
+
+    ``candidates`` carries ``keys`` (e.g. an inverted list, a tree leaf or a
+    cell) besides ``id_col`` and ``vec_col``; ``queries`` carries ``keys`` plus
+    ``query_id`` and ``vector`` (and ``k`` when ``k`` is None).  A query may
+    appear under several keys; its answer merges all of them, and a candidate
+    found under two keys counts once.  Usable candidates only.
+
+    Each (key, sub-block) group meets in one cogroup task.  Groups larger than
+    ``block_rows`` are split by a hash of the id into sub-blocks, the queries of
+    the group being repeated to each, so a hot key never lands in one task.
+    """
+    ship_package(candidates.sparkSession)
+    largest = candidates.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    n_sub = max(1, math.ceil(largest / block_rows))
+    ccols = [*keys, F.col(id_col).cast("long").alias(id_col), vec_col] + (["category", "price"] if filtered else [])
+    cands = candidates.select(*ccols).withColumn("_sb", F.pmod(F.xxhash64(F.col(id_col)), F.lit(n_sub)))
+    qcols = [*keys, "query_id", F.col("vector").cast("array<double>").alias("vector")]
+    if k is None:
+        qcols.append(F.col("k").cast("int").alias("k"))
+    if filtered:
+        qcols += ["category", F.col("min_price").cast("double"), F.col("max_price").cast("double")]
+    q = queries.select(*qcols)
+    if n_sub > 1:
+        q = q.withColumn("_sb", F.explode(F.sequence(F.lit(0), F.lit(n_sub - 1))))
+    else:
+        q = q.withColumn("_sb", F.lit(0).cast("long"))
+    cands = cands.withColumn("_sb", F.col("_sb").cast("long"))
+    q = q.withColumn("_sb", F.col("_sb").cast("long"))
+
+    def run(ctable: pa.Table, qtable: pa.Table) -> pa.Table:
+        if ctable.num_rows == 0 or qtable.num_rows == 0:
+            return pa.Table.from_batches([], schema=_partial_arrow_schema())
+        qb = query_block_from_arrow(qtable, dim, metric, k, filtered)
+        out = list(
+            topk_stream(
+                iter(ctable.to_batches()), qb, vec_col=vec_col, id_col=id_col, dim=dim, metric=metric,
+                include_invalid=False, exclude_self=False, filtered=filtered,
+            )
+        )
+        if not out:
+            return pa.Table.from_batches([], schema=_partial_arrow_schema())
+        return pa.Table.from_batches(out)
+
+    gkeys = [*keys, "_sb"]
+    partial = cands.groupBy(*gkeys).cogroup(q.groupBy(*gkeys)).applyInArrow(run, PARTIAL_SCHEMA)
+    # The same candidate reached through two keys has the same exact distance.
+    partial = partial.dropDuplicates(["query_id", "id"])
+    return merge_topk(partial) if merge else partial
+
+
 def _partial_arrow_schema() -> pa.Schema:
     return pa.schema(
         [("query_id", pa.int64()), ("id", pa.int64()), ("distance", pa.float64()), ("k", pa.int32())]

@@ -116,3 +116,64 @@ def register_collection(spark: SparkSession, tables: str, path: str | None = Non
     """
     catalog = read_table(spark, tables, "vector_fields")
     return C.register_collection(spark, catalog, "products", path or fresh_path(spark, "products"), PRODUCT_SCHEMA)
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what each job returns.
+
+COLLECTION_SCAN_SQL = """
+SELECT id, name, brand, category, price, stock, rating, created_at,
+       CAST(NULL AS FLOAT[]) AS text_vec, CAST(NULL AS DOUBLE[]) AS shape_vec
+FROM products
+"""
+
+SCAN_WITH_VECTORS_SQL = """
+SELECT id, name, brand, category, price, stock, rating, created_at, text_vec, shape_vec FROM products
+"""
+
+PROJECT_METADATA_SQL = """
+SELECT id, name, brand, category, price, stock, rating, created_at FROM products
+"""
+
+FILTER_EQ_SQL = "SELECT id, category, name, price FROM products WHERE category = 'general'"
+
+FILTER_EQ_NULL_SQL = "SELECT id, name FROM products WHERE brand IS NULL"
+
+FILTER_GT_SQL = "SELECT id, price FROM products WHERE price > 50.0"
+
+FILTER_GTE_SQL = "SELECT id, rating FROM products WHERE rating >= 4.0"
+
+FILTER_LT_SQL = "SELECT id, stock FROM products WHERE stock < 5"
+
+FILTER_LTE_SQL = """
+SELECT id, created_at FROM products WHERE created_at <= TIMESTAMPTZ '2026-03-31 23:59:59.999999+00'
+"""
+
+FILTER_AND_THREE_WAY_SQL = """
+SELECT id, category, price, rating FROM products
+WHERE category = 'general' AND price >= 20.0 AND rating < 3.0
+"""
+
+FILTER_RANGE_TWO_SIDED_SQL = "SELECT id, price FROM products WHERE price >= 10.0 AND price <= 25.0"
+
+GET_BY_IDS_SQL = """
+SELECT id, name, category, price FROM products
+WHERE id IN (SELECT product_id FROM product_deletes WHERE product_id IS NOT NULL)
+"""
+
+GET_BY_ID_SQL = """
+SELECT id, name, brand, category, price, stock, rating, created_at FROM products
+WHERE id = (SELECT min(id) FROM products)
+"""
+
+LIMIT_BY_ID_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY id) AS INTEGER) AS rank, id, name
+FROM products WHERE category = 'general' ORDER BY id LIMIT 100
+"""
+
+ID_HIGH_WATER_MARK_SQL = """
+SELECT 'products' AS collection, max(id) AS max_id, count(*) AS row_count FROM products
+"""
+
+REGISTER_COLLECTION_SQL = """
+SELECT DISTINCT collection, field, dim, metric FROM vector_fields WHERE collection = 'products'
+"""

@@ -106,3 +106,131 @@ def flagship_filtered_knn(spark: SparkSession, tables: str, k: int = 5) -> DataF
     f = VectorField("embedding", len(q), "cosine")
     res = knn(emb, f, q, k, P.gte("label", 2), P.lt("label", 7), id_col="vec_id")
     return res.select("rank", "vec_id", "distance")
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what each job returns.
+# A vector is usable when it has the declared length and no NaN or infinite element.
+
+SCORE_EUCLIDEAN_SQL = """
+WITH q AS (
+  SELECT shape_vec AS v FROM products
+  WHERE len(shape_vec) = 4 AND NOT list_bool_or(list_transform(shape_vec, lambda x: isnan(x) OR isinf(x)))
+  ORDER BY id LIMIT 1)
+SELECT id,
+       CASE WHEN len(shape_vec) = 4 AND NOT list_bool_or(list_transform(shape_vec, lambda x: isnan(x)))
+            THEN sqrt(list_sum(list_transform(list_zip(shape_vec, (SELECT v FROM q)), lambda p: (p[1] - p[2]) * (p[1] - p[2])))) END AS distance
+FROM products
+"""
+
+SCORE_EUCLIDEAN_SQUARED_SQL = """
+WITH q AS (
+  SELECT shape_vec AS v FROM products
+  WHERE len(shape_vec) = 4 AND NOT list_bool_or(list_transform(shape_vec, lambda x: isnan(x) OR isinf(x)))
+  ORDER BY id LIMIT 1)
+SELECT id,
+       CASE WHEN len(shape_vec) = 4 AND NOT list_bool_or(list_transform(shape_vec, lambda x: isnan(x)))
+            THEN sqrt(list_sum(list_transform(list_zip(shape_vec, (SELECT v FROM q)), lambda p: (p[1] - p[2]) * (p[1] - p[2])))) ^ 2 END AS distance_sq
+FROM products
+"""
+
+COSINE_USABLE_TEXT = """
+  len(text_vec) = 32
+  AND NOT list_bool_or(list_transform(text_vec::DOUBLE[], lambda x: isnan(x) OR isinf(x)))
+  AND list_sum(list_transform(text_vec::DOUBLE[], lambda x: x * x)) > 0
+"""
+
+SCORE_COSINE_SQL = f"""
+WITH q AS (SELECT text_vec::DOUBLE[] AS v FROM products WHERE {COSINE_USABLE_TEXT} ORDER BY id LIMIT 1)
+SELECT id,
+       CASE WHEN {COSINE_USABLE_TEXT}
+            THEN greatest(0.0, 1 - (list_sum(list_transform(list_zip(text_vec::DOUBLE[], (SELECT v FROM q)), lambda p: p[1] * p[2])) / (sqrt(list_sum(list_transform(text_vec::DOUBLE[], lambda x: x * x))) * sqrt(list_sum(list_transform((SELECT v FROM q), lambda x: x * x)))))) END AS distance
+FROM products
+"""
+
+NORMALIZE_VECTORS_SQL = """
+SELECT id, CASE WHEN text_vec IS NOT NULL THEN norm END AS norm,
+       CASE WHEN norm > 0 AND NOT isnan(norm) AND NOT isinf(norm)
+            THEN list_transform(text_vec::DOUBLE[], lambda x: x / norm) END AS unit_vec
+FROM (SELECT id, text_vec,
+             sqrt(coalesce(list_sum(list_transform(text_vec::DOUBLE[], lambda x: x * x)), 0.0)) AS norm
+      FROM products)
+"""
+
+KNN_EUCLIDEAN_SQL = """
+WITH q AS (
+  SELECT shape_vec AS v FROM products
+  WHERE len(shape_vec) = 4 AND NOT list_bool_or(list_transform(shape_vec, lambda x: isnan(x) OR isinf(x)))
+  ORDER BY id LIMIT 1),
+d AS (
+  SELECT id, CASE WHEN len(shape_vec) = 4 AND NOT list_bool_or(list_transform(shape_vec, lambda x: isnan(x)))
+                  THEN sqrt(list_sum(list_transform(list_zip(shape_vec, (SELECT v FROM q)), lambda p: (p[1] - p[2]) * (p[1] - p[2])))) END AS distance
+  FROM products)
+SELECT CAST(row_number() OVER (ORDER BY distance NULLS LAST, id) AS INTEGER) AS rank, id, distance
+FROM d ORDER BY distance NULLS LAST, id LIMIT 10
+"""
+
+KNN_COSINE_SQL = f"""
+WITH q AS (SELECT text_vec::DOUBLE[] AS v FROM products WHERE {COSINE_USABLE_TEXT} ORDER BY id LIMIT 1),
+d AS (
+  SELECT id, CASE WHEN {COSINE_USABLE_TEXT}
+                  THEN greatest(0.0, 1 - (list_sum(list_transform(list_zip(text_vec::DOUBLE[], (SELECT v FROM q)), lambda p: p[1] * p[2])) / (sqrt(list_sum(list_transform(text_vec::DOUBLE[], lambda x: x * x))) * sqrt(list_sum(list_transform((SELECT v FROM q), lambda x: x * x)))))) END AS distance
+  FROM products)
+SELECT CAST(row_number() OVER (ORDER BY distance NULLS LAST, id) AS INTEGER) AS rank, id, distance
+FROM d ORDER BY distance NULLS LAST, id LIMIT 10
+"""
+
+KNN_FILTERED_SQL = f"""
+WITH q AS (SELECT text_vec::DOUBLE[] AS v FROM products WHERE {COSINE_USABLE_TEXT} ORDER BY id LIMIT 1),
+d AS (
+  SELECT id, CASE WHEN {COSINE_USABLE_TEXT}
+                  THEN greatest(0.0, 1 - (list_sum(list_transform(list_zip(text_vec::DOUBLE[], (SELECT v FROM q)), lambda p: p[1] * p[2])) / (sqrt(list_sum(list_transform(text_vec::DOUBLE[], lambda x: x * x))) * sqrt(list_sum(list_transform((SELECT v FROM q), lambda x: x * x)))))) END AS distance
+  FROM products WHERE category = 'general' AND price <= 30.0)
+SELECT CAST(row_number() OVER (ORDER BY distance NULLS LAST, id) AS INTEGER) AS rank, id, distance
+FROM d ORDER BY distance NULLS LAST, id LIMIT 10
+"""
+
+KNN_NAMED_VECTOR_SQL = f"""
+WITH qs AS (
+  SELECT shape_vec AS v FROM products
+  WHERE len(shape_vec) = 4 AND NOT list_bool_or(list_transform(shape_vec, lambda x: isnan(x) OR isinf(x)))
+  ORDER BY id LIMIT 1),
+qt AS (SELECT text_vec::DOUBLE[] AS v FROM products WHERE {COSINE_USABLE_TEXT} ORDER BY id LIMIT 1),
+d AS (
+  SELECT 'shape_vec' AS field, id,
+         CASE WHEN len(shape_vec) = 4 AND NOT list_bool_or(list_transform(shape_vec, lambda x: isnan(x)))
+              THEN sqrt(list_sum(list_transform(list_zip(shape_vec, (SELECT v FROM qs)), lambda p: (p[1] - p[2]) * (p[1] - p[2])))) END AS distance
+  FROM products
+  UNION ALL
+  SELECT 'text_vec' AS field, id,
+         CASE WHEN {COSINE_USABLE_TEXT}
+              THEN greatest(0.0, 1 - (list_sum(list_transform(list_zip(text_vec::DOUBLE[], (SELECT v FROM qt)), lambda p: p[1] * p[2])) / (sqrt(list_sum(list_transform(text_vec::DOUBLE[], lambda x: x * x))) * sqrt(list_sum(list_transform((SELECT v FROM qt), lambda x: x * x)))))) END
+  FROM products)
+SELECT field, CAST(rank AS INTEGER) AS rank, id, distance FROM (
+  SELECT field, id, distance, row_number() OVER (PARTITION BY field ORDER BY distance NULLS LAST, id) AS rank
+  FROM d) WHERE rank <= 5
+"""
+
+KNN_WITHOUT_LIMIT_SQL = """
+WITH q AS (
+  SELECT shape_vec AS v FROM products
+  WHERE len(shape_vec) = 4 AND NOT list_bool_or(list_transform(shape_vec, lambda x: isnan(x) OR isinf(x)))
+  ORDER BY id LIMIT 1),
+d AS (
+  SELECT id, CASE WHEN len(shape_vec) = 4 AND NOT list_bool_or(list_transform(shape_vec, lambda x: isnan(x)))
+                  THEN sqrt(list_sum(list_transform(list_zip(shape_vec, (SELECT v FROM q)), lambda p: (p[1] - p[2]) * (p[1] - p[2])))) END AS distance
+  FROM products WHERE category = 'garden')
+SELECT row_number() OVER (ORDER BY distance NULLS LAST, id) AS rank, id, distance FROM d
+"""
+
+FLAGSHIP_FILTERED_KNN_SQL = """
+WITH q AS (SELECT embedding::DOUBLE[] AS v FROM embeddings WHERE vec_id = 0),
+d AS (
+  SELECT vec_id,
+         CASE WHEN len(embedding) = len((SELECT v FROM q))
+                   AND NOT list_bool_or(list_transform(embedding::DOUBLE[], lambda x: isnan(x) OR isinf(x)))
+                   AND list_sum(list_transform(embedding::DOUBLE[], lambda x: x * x)) > 0
+              THEN greatest(0.0, 1 - (list_sum(list_transform(list_zip(embedding::DOUBLE[], (SELECT v FROM q)), lambda p: p[1] * p[2])) / (sqrt(list_sum(list_transform(embedding::DOUBLE[], lambda x: x * x))) * sqrt(list_sum(list_transform((SELECT v FROM q), lambda x: x * x)))))) END AS distance
+  FROM embeddings WHERE label >= 2 AND label < 7)
+SELECT CAST(row_number() OVER (ORDER BY distance NULLS LAST, vec_id) AS INTEGER) AS rank, vec_id, distance
+FROM d ORDER BY distance NULLS LAST, vec_id LIMIT 5
+"""

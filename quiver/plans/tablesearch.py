@@ -119,3 +119,127 @@ def knn_custom_searcher(spark: SparkSession, tables: str, searcher=None, k: int
         searcher=searcher or blocks.exact_searcher,
     )
 
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what each job returns.
+
+TEXT_VEC_USABLE = """
+  len(text_vec) = 32
+  AND NOT list_bool_or(list_transform(text_vec::DOUBLE[], lambda x: isnan(x) OR isinf(x)))
+  AND list_sum(list_transform(text_vec::DOUBLE[], lambda x: x * x)) > 0
+"""
+
+KNN_JOIN_SQL = f"""
+WITH q AS (
+  SELECT query_id, vector FROM search_requests
+  WHERE field = 'text_vec' AND len(vector) = 32
+    AND NOT list_bool_or(list_transform(vector, lambda x: isnan(x) OR isinf(x)))
+    AND list_sum(list_transform(vector, lambda x: x * x)) > 0),
+d AS (
+  SELECT query_id, id,
+         CASE WHEN {TEXT_VEC_USABLE}
+              THEN greatest(0.0, 1 - (list_sum(list_transform(list_zip(text_vec::DOUBLE[], vector), lambda p: p[1] * p[2])) / (sqrt(list_sum(list_transform(text_vec::DOUBLE[], lambda x: x * x))) * sqrt(list_sum(list_transform(vector, lambda x: x * x)))))) END AS distance
+  FROM q CROSS JOIN products)
+SELECT query_id, CAST(rank AS INTEGER) AS rank, id, distance FROM (
+  SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY distance NULLS LAST, id) AS rank FROM d)
+WHERE rank <= 10
+"""
+
+KNN_JOIN_EUCLIDEAN_SQL = """
+WITH q AS (
+  SELECT query_id, vector FROM search_requests
+  WHERE field = 'shape_vec' AND len(vector) = 4
+    AND NOT list_bool_or(list_transform(vector, lambda x: isnan(x) OR isinf(x)))),
+d AS (
+  SELECT query_id, id,
+         CASE WHEN len(shape_vec) = 4 AND NOT list_bool_or(list_transform(shape_vec, lambda x: isnan(x)))
+              THEN sqrt(list_sum(list_transform(list_zip(shape_vec, vector), lambda p: (p[1] - p[2]) * (p[1] - p[2])))) END AS distance
+  FROM q CROSS JOIN products)
+SELECT query_id, CAST(rank AS INTEGER) AS rank, id, distance FROM (
+  SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY distance NULLS LAST, id) AS rank FROM d)
+WHERE rank <= 10
+"""
+
+KNN_SELF_JOIN_SQL = f"""
+WITH v AS (SELECT id, text_vec::DOUBLE[] AS vec FROM products WHERE {TEXT_VEC_USABLE}),
+d AS (
+  SELECT a.id, b.id AS neighbor_id, greatest(0.0, 1 - (list_sum(list_transform(list_zip(a.vec, b.vec), lambda p: p[1] * p[2])) / (sqrt(list_sum(list_transform(a.vec, lambda x: x * x))) * sqrt(list_sum(list_transform(b.vec, lambda x: x * x)))))) AS distance
+  FROM v a JOIN v b ON a.id <> b.id)
+SELECT id, CAST(rank AS INTEGER) AS rank, neighbor_id, distance FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY distance, neighbor_id) AS rank FROM d)
+WHERE rank <= 10
+"""
+
+EMBEDDINGS_SELF_KNN_SQL = """
+WITH v AS (
+  SELECT vec_id, embedding::DOUBLE[] AS vec FROM embeddings
+  WHERE len(embedding) = 64
+    AND NOT list_bool_or(list_transform(embedding::DOUBLE[], lambda x: isnan(x) OR isinf(x)))
+    AND list_sum(list_transform(embedding::DOUBLE[], lambda x: x * x)) > 0),
+d AS (
+  SELECT a.vec_id, b.vec_id AS neighbor_id, greatest(0.0, 1 - (list_sum(list_transform(list_zip(a.vec, b.vec), lambda p: p[1] * p[2])) / (sqrt(list_sum(list_transform(a.vec, lambda x: x * x))) * sqrt(list_sum(list_transform(b.vec, lambda x: x * x)))))) AS distance
+  FROM v a JOIN v b ON a.vec_id <> b.vec_id)
+SELECT vec_id, CAST(rank AS INTEGER) AS rank, neighbor_id, distance FROM (
+  SELECT *, row_number() OVER (PARTITION BY vec_id ORDER BY distance, neighbor_id) AS rank FROM d)
+WHERE rank <= 10
+"""
+
+VALIDATE_SEARCH_REQUESTS_SQL = """
+WITH f AS (SELECT DISTINCT field, dim, metric FROM vector_fields WHERE collection = 'products'),
+r AS (
+  SELECT s.query_id, s.vector, s.k, f.field AS known, f.dim, f.metric,
+         list_sum(list_transform(s.vector, lambda x: x * x)) AS sq
+  FROM search_requests s LEFT JOIN f ON s.field = f.field)
+SELECT query_id,
+       CASE WHEN reason IS NULL THEN 'ok' ELSE 'rejected' END AS status, reason
+FROM (
+  SELECT query_id,
+         CASE WHEN known IS NULL THEN 'unknown field'
+              WHEN vector IS NULL OR len(vector) <> dim
+                   OR list_bool_or(list_transform(vector, lambda x: x IS NULL OR isnan(x) OR isinf(x)))
+                THEN 'bad vector'
+              WHEN metric = 'cosine' AND sq = 0 THEN 'zero vector'
+              WHEN k IS NULL OR k < 1 THEN 'bad k'
+         END AS reason
+  FROM r)
+"""
+
+SEARCH_REQUESTS_REPLAY_SQL = f"""
+WITH f AS (SELECT DISTINCT field, dim, metric FROM vector_fields WHERE collection = 'products'),
+ok AS (
+  SELECT s.* FROM search_requests s JOIN f ON s.field = f.field
+  WHERE s.vector IS NOT NULL AND len(s.vector) = f.dim
+    AND NOT list_bool_or(list_transform(s.vector, lambda x: x IS NULL OR isnan(x) OR isinf(x)))
+    AND NOT (f.metric = 'cosine' AND list_sum(list_transform(s.vector, lambda x: x * x)) = 0)
+    AND s.k IS NOT NULL AND s.k >= 1),
+cand AS (
+  SELECT q.query_id, q.k, p.id,
+         CASE WHEN q.field = 'text_vec' THEN
+                CASE WHEN {TEXT_VEC_USABLE.replace('text_vec', 'p.text_vec')}
+                     THEN greatest(0.0, 1 - (list_sum(list_transform(list_zip(p.text_vec::DOUBLE[], q.vector), lambda p: p[1] * p[2])) / (sqrt(list_sum(list_transform(p.text_vec::DOUBLE[], lambda x: x * x))) * sqrt(list_sum(list_transform(q.vector, lambda x: x * x)))))) END
+              ELSE
+                CASE WHEN len(p.shape_vec) = 4 AND NOT list_bool_or(list_transform(p.shape_vec, lambda x: isnan(x)))
+                     THEN sqrt(list_sum(list_transform(list_zip(p.shape_vec, q.vector), lambda p: (p[1] - p[2]) * (p[1] - p[2])))) END
+         END AS distance
+  FROM ok q JOIN products p
+    ON (q.category IS NULL OR p.category = q.category)
+   AND (q.min_price IS NULL OR p.price >= q.min_price)
+   AND (q.max_price IS NULL OR p.price <= q.max_price))
+SELECT query_id, CAST(rank AS INTEGER) AS rank, id, distance FROM (
+  SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY distance NULLS LAST, id) AS rank FROM cand)
+WHERE rank <= k
+"""
+
+KNN_CUSTOM_SEARCHER_SQL = f"""
+WITH q AS (
+  SELECT query_id, vector FROM search_requests
+  WHERE field = 'text_vec' AND len(vector) = 32
+    AND NOT list_bool_or(list_transform(vector, lambda x: isnan(x) OR isinf(x)))
+    AND list_sum(list_transform(vector, lambda x: x * x)) > 0),
+d AS (
+  SELECT query_id, id, greatest(0.0, 1 - (list_sum(list_transform(list_zip(text_vec::DOUBLE[], vector), lambda p: p[1] * p[2])) / (sqrt(list_sum(list_transform(text_vec::DOUBLE[], lambda x: x * x))) * sqrt(list_sum(list_transform(vector, lambda x: x * x)))))) AS distance
+  FROM q CROSS JOIN products WHERE {TEXT_VEC_USABLE})
+SELECT query_id, CAST(rank AS INTEGER) AS rank, id, distance FROM (
+  SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY distance, id) AS rank FROM d)
+WHERE rank <= 10
+"""

@@ -133,3 +133,63 @@ def snapshot_resume_insert(spark: SparkSession, tables: str) -> DataFrame:
         fresh_path(spark, "products-append"), mark=loaded.mark,
     )
     return res.inserted.select("batch_id", "seq", "id")
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what each job returns.
+
+VALIDATE_VECTORS_REPORT_SQL = """
+SELECT id, 'text_vec' AS field, 32 AS expected, CAST(len(text_vec) AS INTEGER) AS actual,
+       printf('Expected vector of length %d, got %d', 32, len(text_vec)) AS message
+FROM products WHERE text_vec IS NOT NULL AND len(text_vec) <> 32
+UNION ALL
+SELECT id, 'shape_vec', 4, CAST(len(shape_vec) AS INTEGER),
+       printf('Expected vector of length %d, got %d', 4, len(shape_vec))
+FROM products WHERE shape_vec IS NOT NULL AND len(shape_vec) <> 4
+"""
+
+DELETE_BY_IDS_SQL = """
+SELECT * FROM products
+WHERE id NOT IN (SELECT product_id FROM product_deletes WHERE product_id IS NOT NULL)
+"""
+
+DELETE_BY_IDS_STRICT_SQL = """
+SELECT product_id, count(*) AS requests, min(request_id) AS first_request_id
+FROM product_deletes
+WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT id FROM products)
+GROUP BY product_id
+"""
+
+DELETE_RECORDS_BY_FILTER_SQL = """
+SELECT * FROM products WHERE id NOT IN (SELECT id FROM products WHERE category = 'general' AND stock = 0)
+"""
+
+BULK_INSERT_SEQUENTIAL_SQL = """
+WITH one AS (SELECT DISTINCT ON (batch_id, seq) * FROM product_inserts ORDER BY batch_id, seq),
+good AS (
+  SELECT * FROM one
+  WHERE (text_vec IS NULL OR len(text_vec) = 32) AND (shape_vec IS NULL OR len(shape_vec) = 4))
+SELECT (SELECT coalesce(max(id), 0) FROM products)
+         + row_number() OVER (ORDER BY received_at, batch_id, seq) AS id,
+       batch_id, seq, name, category, price
+FROM good
+"""
+
+SNAPSHOT_SAVE_SQL = """
+SELECT 'products' AS collection, count(*) AS row_count, max(id) AS max_id,
+       (SELECT CAST(count(*) AS INTEGER) FROM vector_fields WHERE collection = 'products') AS vector_fields
+FROM products
+"""
+
+SNAPSHOT_LOAD_SQL = """
+SELECT id, name, brand, category, price, stock, rating, created_at, text_vec, shape_vec FROM products
+"""
+
+SNAPSHOT_RESUME_INSERT_SQL = """
+WITH one AS (SELECT DISTINCT ON (batch_id, seq) * FROM product_inserts ORDER BY batch_id, seq),
+good AS (
+  SELECT * FROM one
+  WHERE (text_vec IS NULL OR len(text_vec) = 32) AND (shape_vec IS NULL OR len(shape_vec) = 4))
+SELECT batch_id, seq,
+       (SELECT coalesce(max(id), 0) FROM products) + row_number() OVER (ORDER BY received_at, batch_id, seq) AS id
+FROM good
+"""
