@@ -134,6 +134,15 @@ class QueryBlock:
     def size(self) -> int:
         return len(self.qid)
 
+    def subset(self, rows: np.ndarray) -> QueryBlock:
+        sub = QueryBlock(self.qid[rows], self.Q[rows], self.qnorm[rows], self.k[rows])
+        if self.cat_code is not None:
+            sub.cat_code = self.cat_code[rows]
+            sub.cat_dict = self.cat_dict
+            sub.min_price, sub.max_price = self.min_price[rows], self.max_price[rows]
+            sub.min_set, sub.max_set = self.min_set[rows], self.max_set[rows]
+        return sub
+
 
 def query_block_from_arrow(t: pa.Table, dim: int, metric: str, default_k: int | None, filtered: bool) -> QueryBlock:
     qid = t.column("query_id").to_numpy(zero_copy_only=False).astype(np.int64)
@@ -177,6 +186,7 @@ class _Candidates:
         if metric == "cosine":
             self.ok &= self.norm > 0
         self.filtered = filtered
+        self.group = None
         if filtered:
             lookup = qb.cat_dict
             # Exact text match: case, spaces and Unicode form all count.
@@ -189,6 +199,15 @@ class _Candidates:
             self.price = pc.fill_null(price.cast(pa.float64()), 0.0).to_numpy(zero_copy_only=False)
 
 
+    def subset(self, rows: np.ndarray) -> _Candidates:
+        sub = object.__new__(_Candidates)
+        sub.ids, sub.X, sub.ok, sub.norm = self.ids[rows], self.X[rows], self.ok[rows], self.norm[rows]
+        sub.filtered, sub.group = self.filtered, None
+        if self.filtered:
+            sub.cat_code, sub.price, sub.price_null = self.cat_code[rows], self.price[rows], self.price_null[rows]
+        return sub
+
+
 def _filter_mask(c: _Candidates, qb: QueryBlock, sl: slice) -> np.ndarray:
     """(queries x candidates) mask of rows passing each query's filters.
 
@@ -309,16 +328,39 @@ def topk_stream(
     exclude_self: bool,
     filtered: bool,
     searcher: Callable | None = None,
+    group_col: str | None = None,
+    probes: Callable[[QueryBlock], dict] | None = None,
 ) -> Iterator[pa.RecordBatch]:
-    """Running top-k over all batches of one task; yields one batch at the end."""
+    """Running top-k over all batches of one task; yields one batch at the end.
+
+    With ``group_col`` and ``probes``, a candidate is compared only with the
+    queries that probe its group: ``probes(qb)`` maps each group to the query
+    rows that probe it.
+    """
     acc_r = np.zeros(0, np.int64)
     acc_i = np.zeros(0, np.int64)
     acc_d = np.zeros(0)
+    members = probes(qb) if probes is not None and qb.size else None
     for batch in batches:
         if batch.num_rows == 0 or qb.size == 0:
             continue
         c = _Candidates(batch, vec_col, id_col, dim, metric, filtered, qb)
-        if searcher is None:
+        if members is not None:
+            groups = batch.column(group_col).to_numpy(zero_copy_only=False)
+            parts = []
+            for g in np.unique(groups):
+                qrows = members.get(int(g))
+                if qrows is None or not len(qrows):
+                    continue
+                crows = np.nonzero(groups == g)[0]
+                r, i, d = _block_candidates(c.subset(crows), qb.subset(qrows), metric, include_invalid, exclude_self)
+                parts.append((qrows[r], i, d))
+            if not parts:
+                continue
+            r = np.concatenate([p[0] for p in parts])
+            i = np.concatenate([p[1] for p in parts])
+            d = np.concatenate([p[2] for p in parts])
+        elif searcher is None:
             r, i, d = _block_candidates(c, qb, metric, include_invalid, exclude_self)
         else:
             r, i, d = _searcher_candidates(c, qb, metric, searcher)
@@ -396,11 +438,17 @@ def knn_search(
     exclude_self: bool = False,
     filtered: bool = False,
     searcher: Callable | None = None,
+    group_col: str | None = None,
+    probes: Callable[[QueryBlock], dict] | None = None,
     broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
     block_rows: int = DEFAULT_BLOCK_ROWS,
 ) -> DataFrame:
     """Exact top-k neighbours in ``candidates`` for every row of ``queries``.
 
+    With ``group_col`` and ``probes`` the search is restricted: each query is
+    compared only with the candidates in the groups ``probes`` assigns it (see
+    :func:`topk_stream`); this is how index searches prune.
+
     ``queries`` has columns ``query_id`` and ``vector`` (plus ``k`` when
     ``k`` is None, and ``category``, ``min_price``, ``max_price`` when
     ``filtered``).  Queries with an unusable vector or k below 1 return nothing.
@@ -419,6 +467,8 @@ def knn_search(
         qcols += ["category", F.col("min_price").cast("double"), F.col("max_price").cast("double")]
     q = queries.select(*qcols)
     ccols = [F.col(id_col).cast("long").alias(id_col), vec_col] + (["category", "price"] if filtered else [])
+    if group_col is not None:
+        ccols.append(group_col)
     cands = candidates.select(*ccols)
 
     n_queries = q.count()
@@ -429,7 +479,7 @@ def knn_search(
         bqb = spark.sparkContext.broadcast(qb)
         opts = dict(
             vec_col=vec_col, id_col=id_col, dim=dim, metric=metric, include_invalid=include_invalid,
-            exclude_self=exclude_self, filtered=filtered, searcher=searcher,
+            exclude_self=exclude_self, filtered=filtered, searcher=searcher, group_col=group_col, probes=probes,
         )
 
         def run(batches):
@@ -437,6 +487,8 @@ def knn_search(
 
         partial = spread(cands).mapInArrow(run, PARTIAL_SCHEMA)
     else:
+        if probes is not None:
+            raise ValueError("query table too large to broadcast; use grouped_knn_search for an index probe")
         partial = _blocked_partial(
             cands, q, vec_col=vec_col, id_col=id_col, dim=dim, metric=metric, k=k,
             include_invalid=include_invalid, exclude_self=exclude_self, filtered=filtered,
