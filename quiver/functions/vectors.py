@@ -69,15 +69,18 @@ def dot(a: Column, b: VectorLike, dim: int) -> Column:
 
 
 def sq_norm(a: Column, dim: int) -> Column:
-    """Sum of squared elements over the first ``dim`` positions."""
-    if dim <= UNROLL_MAX_DIM:
-        return _fold([_elem(a, i) * _elem(a, i) for i in range(dim)])
-    return F.aggregate(_as_double_array(a), F.lit(0.0), lambda s, x: s + x * x)
+    """Sum of squared elements, left to right.
+
+    One array lambda reads each element once; an unrolled form would read
+    every element twice and is slower.  ``dim`` is kept for symmetry: the
+    callers check the length.
+    """
+    return F.aggregate(a, F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double"))
 
 
 def sq_l2(a: Column, b: VectorLike, dim: int) -> Column:
-    """Sum of squared differences over the first ``dim`` positions."""
-    if dim <= UNROLL_MAX_DIM:
+    """Sum of squared differences over the first ``dim`` positions, left to right."""
+    if dim <= 8:
         terms = []
         for i in range(dim):
             d = _elem(a, i) - _elem(b, i)

@@ -105,6 +105,12 @@ def keep_topk(rows: np.ndarray, ids: np.ndarray, dist: np.ndarray, kq: np.ndarra
     """Keep, per query row, the ``kq[row]`` smallest (distance, id); inf means null distance."""
     order = np.lexsort((ids, dist, rows))
     rows, ids, dist = rows[order], ids[order], dist[order]
+    # A candidate reached twice (through two index groups) has the same exact
+    # distance, so its copies sit next to each other: keep one.
+    if len(rows) > 1:
+        fresh = np.ones(len(rows), dtype=bool)
+        fresh[1:] = (rows[1:] != rows[:-1]) | (ids[1:] != ids[:-1])
+        rows, ids, dist = rows[fresh], ids[fresh], dist[fresh]
     first = np.searchsorted(rows, rows, side="left")
     rank = np.arange(len(rows)) - first
     keep = rank < kq[rows]
@@ -415,14 +421,21 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def merge_topk(partial: DataFrame) -> DataFrame:
-    """Merge partial top-k lists into the final ranking per query."""
+def merge_topk(partial: DataFrame, *, may_repeat: bool = False) -> DataFrame:
+    """Merge partial top-k lists into the final ranking per query.
+
+    With ``may_repeat`` a candidate may arrive from several tasks (it was in
+    several index groups); its copies tie exactly on (distance, id), so a dense
+    rank counts it once and the copies are then dropped.
+    """
     w = Window.partitionBy("query_id").orderBy(F.asc_nulls_last("distance"), F.asc("id"))
-    return (
-        partial.withColumn("rank", F.row_number().over(w))
+    rank = F.dense_rank() if may_repeat else F.row_number()
+    out = (
+        partial.withColumn("rank", rank.over(w).cast("int"))
         .where(F.col("rank") <= F.col("k"))
         .select("query_id", "rank", "id", "distance")
     )
+    return out.dropDuplicates(["query_id", "id"]) if may_repeat else out
 
 
 def knn_search(
@@ -440,6 +453,7 @@ def knn_search(
     searcher: Callable | None = None,
     group_col: str | None = None,
     probes: Callable[[QueryBlock], dict] | None = None,
+    may_repeat: bool = False,
     broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
     block_rows: int = DEFAULT_BLOCK_ROWS,
 ) -> DataFrame:
@@ -494,7 +508,7 @@ def knn_search(
             include_invalid=include_invalid, exclude_self=exclude_self, filtered=filtered,
             searcher=searcher, n_queries=n_queries, broadcast_bytes=broadcast_bytes, block_rows=block_rows,
         )
-    return merge_topk(partial)
+    return merge_topk(partial, may_repeat=may_repeat)
 
 
 def _blocked_partial(cands, q, *, vec_col, id_col, dim, metric, k, include_invalid, exclude_self, filtered,
@@ -587,8 +601,7 @@ def grouped_knn_search(
     gkeys = [*keys, "_sb"]
     partial = cands.groupBy(*gkeys).cogroup(q.groupBy(*gkeys)).applyInArrow(run, PARTIAL_SCHEMA)
     # The same candidate reached through two keys has the same exact distance.
-    partial = partial.dropDuplicates(["query_id", "id"])
-    return merge_topk(partial) if merge else partial
+    return merge_topk(partial, may_repeat=True) if merge else partial
 
 
 def _partial_arrow_schema() -> pa.Schema:
