@@ -410,6 +410,21 @@ def exact_searcher(block: np.ndarray, metric: str, q: np.ndarray, k: int) -> lis
 # The Spark plan
 
 
+# Most partial top-k rows the merge should take in: every task emits up to
+# (queries x k) rows, so a very wide scan is folded into fewer, larger tasks.
+PARTIAL_ROWS_BUDGET = 200_000_000
+
+
+def fit_tasks(df: DataFrame, rows_per_task: int) -> DataFrame:
+    """Spread a narrow input over the cores, or fold a wide one so that
+    ``tasks x rows_per_task`` stays under the merge budget (no shuffle)."""
+    df = spread(df)
+    cap = max(df.sparkSession.sparkContext.defaultParallelism, PARTIAL_ROWS_BUDGET // max(rows_per_task, 1))
+    if df.rdd.getNumPartitions() > cap:
+        return df.coalesce(cap)
+    return df
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Use every core: a table read as fewer partitions than the cluster's
     parallelism (one large file, one row group) is spread round-robin first.
@@ -499,7 +514,8 @@ def knn_search(
         def run(batches):
             yield from topk_stream(batches, bqb.value, **opts)
 
-        partial = spread(cands).mapInArrow(run, PARTIAL_SCHEMA)
+        per_task = int(qb.k.sum()) if qb.size else 0
+        partial = fit_tasks(cands, per_task).mapInArrow(run, PARTIAL_SCHEMA)
     else:
         if probes is not None:
             raise ValueError("query table too large to broadcast; use grouped_knn_search for an index probe")
