@@ -135,6 +135,7 @@ class QueryBlock:
     max_price: np.ndarray | None = None
     min_set: np.ndarray | None = None  # False where the request has no lower bound
     max_set: np.ndarray | None = None
+    aux: np.ndarray | None = None  # optional per-query number for a probe function (column "_aux")
 
     @property
     def size(self) -> int:
@@ -142,6 +143,8 @@ class QueryBlock:
 
     def subset(self, rows: np.ndarray) -> QueryBlock:
         sub = QueryBlock(self.qid[rows], self.Q[rows], self.qnorm[rows], self.k[rows])
+        if self.aux is not None:
+            sub.aux = self.aux[rows]
         if self.cat_code is not None:
             sub.cat_code = self.cat_code[rows]
             sub.cat_dict = self.cat_dict
@@ -162,6 +165,8 @@ def query_block_from_arrow(t: pa.Table, dim: int, metric: str, default_k: int |
         k = pc.fill_null(t.column("k"), 0).to_numpy(zero_copy_only=False).astype(np.int64)
     keep = ok & (k > 0)
     qb = QueryBlock(qid[keep], Q[keep], qnorm[keep], k[keep])
+    if "_aux" in t.column_names:
+        qb.aux = pc.fill_null(t.column("_aux").cast(pa.float64()), float("inf")).to_numpy(zero_copy_only=False)[keep]
     if filtered:
         cat = np.array(t.column("category").to_pylist(), dtype=object)
         lo = pc.fill_null(t.column("min_price").cast(pa.float64()), float("nan")).to_numpy(zero_copy_only=False)
@@ -494,6 +499,8 @@ def knn_search(
         qcols.append(F.col("k").cast("int").alias("k"))
     if filtered:
         qcols += ["category", F.col("min_price").cast("double"), F.col("max_price").cast("double")]
+    if "_aux" in queries.columns:
+        qcols.append(F.col("_aux").cast("double"))
     q = queries.select(*qcols)
     ccols = [F.col(id_col).cast("long").alias(id_col), vec_col] + (["category", "price"] if filtered else [])
     if group_col is not None:
@@ -516,9 +523,15 @@ def knn_search(
 
         per_task = int(qb.k.sum()) if qb.size else 0
         partial = fit_tasks(cands, per_task).mapInArrow(run, PARTIAL_SCHEMA)
+    elif probes is not None:
+        # Too many queries to broadcast: work out each query's groups in tasks
+        # over the query table, then let groups meet their queries in a cogroup.
+        keyed = probe_rows(q, probes, dim=dim, metric=metric, k=k, filtered=filtered, group_col=group_col)
+        return grouped_knn_search(
+            cands, q.join(keyed, "query_id"), [group_col], vec_col=vec_col, dim=dim, metric=metric, k=k,
+            id_col=id_col, filtered=filtered, block_rows=block_rows, exclude_self=exclude_self,
+        )
     else:
-        if probes is not None:
-            raise ValueError("query table too large to broadcast; use grouped_knn_search for an index probe")
         partial = _blocked_partial(
             cands, q, vec_col=vec_col, id_col=id_col, dim=dim, metric=metric, k=k,
             include_invalid=include_invalid, exclude_self=exclude_self, filtered=filtered,
@@ -556,6 +569,31 @@ def _blocked_partial(cands, q, *, vec_col, id_col, dim, metric, k, include_inval
     return left.groupBy("_qc", "_cb").cogroup(right.groupBy("_qc", "_cb")).applyInArrow(run, PARTIAL_SCHEMA)
 
 
+def probe_rows(
+    queries: DataFrame, probes: Callable[[QueryBlock], dict], *, dim: int, metric: str, k: int | None,
+    filtered: bool, group_col: str,
+) -> DataFrame:
+    """(query_id, group) for every group each query probes, computed in tasks over the queries."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            qb = query_block_from_arrow(pa.Table.from_batches([b]), dim, metric, k, filtered)
+            if not qb.size:
+                continue
+            members = probes(qb)
+            rows, groups = [], []
+            for g, r in members.items():
+                rows.append(r)
+                groups.append(np.full(len(r), g, dtype=np.int64))
+            if rows:
+                r = np.concatenate(rows)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(qb.qid[r]), pa.array(np.concatenate(groups))], names=["query_id", group_col]
+                )
+
+    return queries.mapInArrow(run, f"query_id long, {group_col} long")
+
+
 def grouped_knn_search(
     candidates: DataFrame,
     queries: DataFrame,
@@ -569,6 +607,7 @@ def grouped_knn_search(
     filtered: bool = False,
     block_rows: int = DEFAULT_BLOCK_ROWS,
     merge: bool = True,
+    exclude_self: bool = False,
 ) -> DataFrame:
     """Exact top-k per query among the candidates sharing one of its group keys.
 
@@ -607,7 +646,7 @@ def grouped_knn_search(
         out = list(
             topk_stream(
                 iter(ctable.to_batches()), qb, vec_col=vec_col, id_col=id_col, dim=dim, metric=metric,
-                include_invalid=False, exclude_self=False, filtered=filtered,
+                include_invalid=False, exclude_self=exclude_self, filtered=filtered,
             )
         )
         if not out:
