@@ -259,27 +259,34 @@ def _block_candidates(
         Xu = Xv / xnv[:, None] if len(valid) else Xv
     else:
         xx = seq_sq_norm(Xv) if len(valid) else np.zeros(0)
+    if exclude_self:
+        # Ids are unique within a block: find each query's own row, if present.
+        valid_ids = c.ids[valid]
+        by_id = np.argsort(valid_ids, kind="stable")
+        sorted_ids = valid_ids[by_id]
+    if metric == "cosine" and qb.size:
+        Qu_all = qb.Q / qb.qnorm[:, None]
     for start in range(0, qb.size, QUERY_CHUNK):
         sl = slice(start, min(start + QUERY_CHUNK, qb.size))
         m = sl.stop - sl.start
         kq = qb.k[sl]
         kmax = int(kq.max())
-        mask = None
-        if c.filtered:
-            mask = _filter_mask(c, qb, sl)
-        if exclude_self:
-            selfm = c.ids[None, :] != qb.qid[sl][:, None]
-            mask = selfm if mask is None else mask & selfm
+        mask = _filter_mask(c, qb, sl) if c.filtered else None
         rows_l, ids_l, dist_l = [], [], []
         if len(valid):
             Qs = qb.Q[sl]
             if metric == "cosine":
-                approx = -(Qs / qb.qnorm[sl][:, None]) @ Xu.T
+                approx = -(Qu_all[sl] @ Xu.T)
             else:
                 qq = seq_sq_norm(Qs)
                 approx = qq[:, None] + xx[None, :] - 2.0 * (Qs @ Xv.T)
             if mask is not None:
-                approx = np.where(mask[:, valid], approx, np.inf)
+                approx[~mask[:, valid]] = np.inf
+            if exclude_self and len(sorted_ids):
+                qids = qb.qid[sl]
+                at = np.minimum(np.searchsorted(sorted_ids, qids), len(sorted_ids) - 1)
+                hit = np.nonzero(sorted_ids[at] == qids)[0]
+                approx[hit, by_id[at[hit]]] = np.inf
             kk = min(len(valid), kmax + MARGIN)
             if kk < len(valid):
                 part = np.argpartition(approx, kk - 1, axis=1)[:, :kk]
@@ -295,6 +302,8 @@ def _block_candidates(
             dist_l.append(d)
         if include_invalid and len(invalid):
             im = np.ones((m, len(invalid)), dtype=bool) if mask is None else mask[:, invalid]
+            if exclude_self:
+                im &= c.ids[invalid][None, :] != qb.qid[sl][:, None]
             pos = np.cumsum(im, axis=1)
             take = im & (pos <= kq[:, None])
             r, cidx = np.nonzero(take)
