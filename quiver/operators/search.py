@@ -87,13 +87,18 @@ def knn(
     return ranked.select(*cols)
 
 
-def first_valid_vector(df: DataFrame, field: VectorField, *, id_col: str = "id") -> list[float]:
-    """The vector of the lowest-id row whose ``field`` is usable (non-zero for cosine).
-
-    One row reaches the driver (a top-1 over the table).
+def first_valid_vector(
+    df: DataFrame, field: VectorField, *, id_col: str = "id", nonzero: bool | None = None
+) -> list[float]:
+    """The vector of the lowest-id row whose ``field`` is usable.
+
+    Usable means the declared length and finite elements, and a non-zero norm
+    when ``nonzero`` (by default: for cosine fields).  One row reaches the
+    driver (a top-1 over the table).
     """
-    flagged = V.with_vector_ok(df.select(id_col, field.name), field.name, field.dim, "_ok",
-                               nonzero=field.metric == "cosine")
+    if nonzero is None:
+        nonzero = field.metric == "cosine"
+    flagged = V.with_vector_ok(df.select(id_col, field.name), field.name, field.dim, "_ok", nonzero=nonzero)
     row = flagged.where("_ok").orderBy(id_col).select(field.name).limit(1).collect()
     if not row:
         raise ValueError(f"no usable {field.name} vector to query with")

@@ -78,7 +78,7 @@ def knn_named_vector(spark: SparkSession, tables: str, k: int = 5) -> DataFrame:
     df = _products(spark, tables)
     parts = []
     for name, f in sorted(product_fields(spark, tables).items()):
-        res = knn(df, f, first_valid_vector(df, f), k)
+        res = knn(df, f, first_valid_vector(df, f, nonzero=True), k)
         parts.append(res.select(F.lit(name).alias("field"), "rank", "id", "distance"))
     out = parts[0]
     for p in parts[1:]:
@@ -193,6 +193,7 @@ KNN_NAMED_VECTOR_SQL = f"""
 WITH qs AS (
   SELECT shape_vec AS v FROM products
   WHERE len(shape_vec) = 4 AND NOT list_bool_or(list_transform(shape_vec, lambda x: isnan(x) OR isinf(x)))
+    AND list_sum(list_transform(shape_vec, lambda x: x * x)) > 0
   ORDER BY id LIMIT 1),
 qt AS (SELECT text_vec::DOUBLE[] AS v FROM products WHERE {COSINE_USABLE_TEXT} ORDER BY id LIMIT 1),
 d AS (
