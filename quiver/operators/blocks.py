@@ -323,6 +323,87 @@ def _block_candidates(
     return np.concatenate(out_rows), np.concatenate(out_ids), np.concatenate(out_dist)
 
 
+# Pairs scored at once in the probe path; bounds the gathered vectors in memory.
+PAIR_CHUNK = 262_144
+# A probed group at least this large on both sides is ranked by matrix product.
+BIG_GROUP_ROWS = 64
+BIG_GROUP_QUERIES = 32
+
+
+def _csr(members: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Group -> query rows as (sorted group keys, offsets, query rows)."""
+    if not members:
+        return np.zeros(0, np.int64), np.zeros(1, np.int64), np.zeros(0, np.int64)
+    keys = np.array(sorted(members), dtype=np.int64)
+    rows = [np.asarray(members[int(k)], dtype=np.int64) for k in keys]
+    offsets = np.zeros(len(keys) + 1, dtype=np.int64)
+    offsets[1:] = np.cumsum([len(x) for x in rows])
+    return keys, offsets, np.concatenate(rows) if rows else np.zeros(0, np.int64)
+
+
+def _pair_candidates(c: _Candidates, qb: QueryBlock, groups: np.ndarray, members, metric: str, exclude_self: bool):
+    """Top-k candidates when each candidate meets only the queries probing its group.
+
+    Every (candidate, query) pair is listed and scored exactly; there is no
+    approximate pre-ranking, so the result is exact for the pairs probed.
+    """
+    keys, offsets, qrows_flat = members
+    usable = np.nonzero(c.ok)[0]
+    if not len(keys) or not len(usable):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+    g = groups[usable]
+    pos = np.minimum(np.searchsorted(keys, g), len(keys) - 1)
+    found = keys[pos] == g
+    usable, pos = usable[found], pos[found]
+    # Large groups (many rows met by many queries) go through the matrix product.
+    out_r, out_i, out_d = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]
+    gpos, grows = np.unique(pos, return_counts=True)
+    gq = offsets[gpos + 1] - offsets[gpos]
+    big = (grows >= BIG_GROUP_ROWS) & (gq >= BIG_GROUP_QUERIES)
+    for p_, _n in zip(gpos[big], grows[big]):
+        crows = usable[pos == p_]
+        qrows = qrows_flat[offsets[p_] : offsets[p_ + 1]]
+        r, i, d = _block_candidates(c.subset(crows), qb.subset(qrows), metric, False, exclude_self)
+        out_r.append(qrows[r])
+        out_i.append(i)
+        out_d.append(d)
+    small = ~np.isin(pos, gpos[big])
+    usable, pos = usable[small], pos[small]
+    counts = offsets[pos + 1] - offsets[pos]
+    cand = np.repeat(usable, counts)
+    first = np.repeat(offsets[pos], counts)
+    step = np.arange(len(cand)) - np.repeat(np.cumsum(counts) - counts, counts)
+    qrow = qrows_flat[first + step]
+    for start in range(0, len(cand), PAIR_CHUNK):
+        ci, qi = cand[start : start + PAIR_CHUNK], qrow[start : start + PAIR_CHUNK]
+        keep = np.ones(len(ci), dtype=bool)
+        if exclude_self:
+            keep &= c.ids[ci] != qb.qid[qi]
+        if c.filtered:
+            keep &= _pair_filter(c, qb, ci, qi)
+        ci, qi = ci[keep], qi[keep]
+        d = exact_distance(metric, c.X[ci], qb.Q[qi], c.norm[ci], qb.qnorm[qi])
+        r, i, d = keep_topk(qi, c.ids[ci], d, qb.k)
+        out_r.append(r)
+        out_i.append(i)
+        out_d.append(d)
+    return keep_topk(np.concatenate(out_r), np.concatenate(out_i), np.concatenate(out_d), qb.k)
+
+
+def _pair_filter(c: _Candidates, qb: QueryBlock, ci: np.ndarray, qi: np.ndarray) -> np.ndarray:
+    """The per-request filters of :func:`_filter_mask`, for listed pairs."""
+    qc = qb.cat_code[qi]
+    ok = (qc < 0) | (c.cat_code[ci] == qc)
+    price, null = c.price[ci], c.price_null[ci]
+    nan_price = np.isnan(price) & ~null
+    with np.errstate(invalid="ignore"):
+        ge = ((price >= qb.min_price[qi]) | nan_price) & ~null
+        le = (price <= qb.max_price[qi]) & ~nan_price & ~null
+    ok &= np.where(qb.min_set[qi], ge, True)
+    ok &= np.where(qb.max_set[qi], le, True)
+    return ok
+
+
 def _emit(qb: QueryBlock, rows: np.ndarray, ids: np.ndarray, dist: np.ndarray) -> pa.RecordBatch:
     distance = pa.array(np.where(np.isinf(dist), 0.0, dist), mask=np.isinf(dist), type=pa.float64())
     return pa.RecordBatch.from_arrays(
@@ -360,26 +441,14 @@ def topk_stream(
     acc_r = np.zeros(0, np.int64)
     acc_i = np.zeros(0, np.int64)
     acc_d = np.zeros(0)
-    members = probes(qb) if probes is not None and qb.size else None
+    members = _csr(probes(qb)) if probes is not None and qb.size else None
     for batch in batches:
         if batch.num_rows == 0 or qb.size == 0:
             continue
         c = _Candidates(batch, vec_col, id_col, dim, metric, filtered, qb)
         if members is not None:
-            groups = batch.column(group_col).to_numpy(zero_copy_only=False)
-            parts = []
-            for g in np.unique(groups):
-                qrows = members.get(int(g))
-                if qrows is None or not len(qrows):
-                    continue
-                crows = np.nonzero(groups == g)[0]
-                r, i, d = _block_candidates(c.subset(crows), qb.subset(qrows), metric, include_invalid, exclude_self)
-                parts.append((qrows[r], i, d))
-            if not parts:
-                continue
-            r = np.concatenate([p[0] for p in parts])
-            i = np.concatenate([p[1] for p in parts])
-            d = np.concatenate([p[2] for p in parts])
+            groups = batch.column(group_col).to_numpy(zero_copy_only=False).astype(np.int64)
+            r, i, d = _pair_candidates(c, qb, groups, members, metric, exclude_self)
         elif searcher is None:
             r, i, d = _block_candidates(c, qb, metric, include_invalid, exclude_self)
         else:
