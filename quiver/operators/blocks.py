@@ -326,8 +326,8 @@ def _block_candidates(
 # Pairs scored at once in the probe path; bounds the gathered vectors in memory.
 PAIR_CHUNK = 262_144
 # A probed group at least this large on both sides is ranked by matrix product.
-BIG_GROUP_ROWS = 64
-BIG_GROUP_QUERIES = 32
+BIG_GROUP_ROWS = 16
+BIG_GROUP_QUERIES = 16
 
 
 def _csr(members: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -600,7 +600,11 @@ def knn_search(
             yield from topk_stream(batches, bqb.value, **opts)
 
         per_task = int(qb.k.sum()) if qb.size else 0
-        partial = fit_tasks(cands, per_task).mapInArrow(run, PARTIAL_SCHEMA)
+        scan = fit_tasks(cands, per_task)
+        if group_col is not None:
+            # Contiguous groups within each task's batches (a local sort, no shuffle).
+            scan = scan.sortWithinPartitions(group_col)
+        partial = scan.mapInArrow(run, PARTIAL_SCHEMA)
     elif probes is not None:
         # Too many queries to broadcast: work out each query's groups in tasks
         # over the query table, then let groups meet their queries in a cogroup.
