@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quiver.functions import vectors as V
 from quiver.operators import blocks
-from quiver.operators.requests import classify_requests
+from quiver.operators.requests import answer_requests, classify_requests
 from quiver.sources.collections import fresh_path, product_fields, read_table
 
 
@@ -77,26 +77,6 @@ def validate_search_requests(spark: SparkSession, tables: str) -> DataFrame:
     ).select("query_id", "status", "reason")
 
 
-def answer_requests(products: DataFrame, requests: DataFrame, fields) -> tuple[DataFrame, DataFrame]:
-    """(answers, rejects) for a table of search requests with their own k and filters.
-
-    Each runnable request is answered by exact search of its named field under
-    the field's metric, after its filters; rejected requests are returned aside
-    with their reason.
-    """
-    classified = classify_requests(requests, fields)
-    rejects = classified.where(F.col("status") == "rejected").select("query_id", "reason")
-    ok = classified.where(F.col("status") == "ok")
-    answers = None
-    for f in fields:
-        part = blocks.knn_search(
-            products, ok.where(F.col("field") == f.name), vec_col=f.name, dim=f.dim, metric=f.metric,
-            k=None, filtered=True,
-        )
-        answers = part if answers is None else answers.unionByName(part)
-    return answers, rejects
-
-
 def search_requests_replay(spark: SparkSession, tables: str, rejects_path: str | None = None) -> DataFrame:
     """Answer every search request (pre-filter, search its field, top k); rejects are written aside."""
     fields = list(product_fields(spark, tables).values())

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from quiver.operators import writes as W
+from quiver.operators.requests import answer_requests
 from quiver.sources.collections import VectorField
 from quiver.streaming.epochs import read_epochs, write_epoch
 
@@ -200,8 +201,6 @@ def start_search_stream(
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Answer arriving search requests against ``products``; rejected requests go aside."""
-    from quiver.plans.tablesearch import answer_requests
-
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
