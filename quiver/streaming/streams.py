@@ -26,9 +26,10 @@ from pyspark.sql.streaming import StreamingQuery
 from quiver.operators import writes as W
 from quiver.operators.requests import answer_requests
 from quiver.sources.collections import VectorField
-from quiver.streaming.epochs import read_epochs, write_epoch
+from quiver.streaming.epochs import committed, read_epochs, write_epoch
 
 INSERT_LOG = "inserted"
+MARKS = "marks"
 QUARANTINE = "quarantine"
 REQUEST_LOG = "requests"
 TOMBSTONES = "tombstones"
@@ -88,14 +89,25 @@ def start_insert_stream(
     quarantine_table = paths.table(QUARANTINE)
     log_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields) + ", id long"
 
+    marks_table = paths.table(MARKS)
+
     def apply(batch: DataFrame, epoch: int) -> None:
         good, bad = W.split_quarantine(batch, fields)
-        earlier = read_epochs(spark, log_table, log_schema, before=epoch)
-        top = earlier.agg(F.max("id")).first()[0]
+        # The id mark after each earlier micro-batch: one row per micro-batch,
+        # so finding where to continue never reads the inserted rows.
+        earlier = read_epochs(spark, marks_table, "mark long", before=epoch)
+        top = earlier.agg(F.max("mark")).first()[0]
         base = max(mark, int(top)) if top is not None else mark
         numbered = W.number_after(good, base, list(order))
         cols = [c for c in target_columns if c != "id"]
         write_epoch(numbered.select("id", *cols, *keys), log_table, epoch)
+        if not committed(spark, marks_table, epoch):
+            # Read back from this micro-batch's own (committed) rows, so a replay
+            # after a crash between the two writes still records the right mark.
+            written = read_epochs(spark, log_table, log_schema).where(F.col("epoch") == epoch)
+            top_now = written.agg(F.max("id")).first()[0]
+            after = base if top_now is None else int(top_now)
+            write_epoch(spark.createDataFrame([(after,)], "mark long"), marks_table, epoch)
         write_epoch(bad.select(*keys, "message"), quarantine_table, epoch)
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", paths.checkpoint)
