@@ -46,13 +46,46 @@ def compare_versions(left: DataFrame, right: DataFrame, vectors: list[str], *, i
     return joined.select(F.coalesce(F.col(f"l.{id_col}"), F.col(f"r.{id_col}")).alias(id_col), status.alias("status"))
 
 
+RTOL = 1e-5
+ATOL = 1e-8
+
+
+def _first_element_buckets(df: DataFrame, vectors: list[str]) -> tuple[DataFrame, list[str], list[str]]:
+    """Add, per vector field, a kind (null / empty / values) and a bucket of its first element.
+
+    Buckets are ``floor(x0 / width)`` with ``width = 2 * (atol + rtol * M)`` and
+    M the largest finite |x0| in the table, so two elements within tolerance of
+    each other are in the same or adjacent buckets.  Rows whose first element
+    is NaN or infinite can equal nothing and are dropped.
+    """
+    firsts = {v: F.col(v).getItem(0).cast("double") for v in vectors}
+    stats = df.select(
+        *[F.max(F.when(V.is_finite(F.when(F.size(v) > 0, firsts[v])), F.abs(firsts[v]))).alias(v) for v in vectors]
+    ).first()
+    keyed, kinds, buckets = df, [], []
+    for v in vectors:
+        m = stats[v] if stats[v] is not None else 0.0
+        width = 2.0 * (ATOL + RTOL * m)
+        x0 = F.when(F.size(v) > 0, firsts[v])
+        kind = F.when(F.col(v).isNull(), F.lit(0)).when(F.size(v) == 0, F.lit(1)).otherwise(F.lit(2))
+        keyed = keyed.where(F.col(v).isNull() | (F.size(v) == 0) | V.is_finite(x0))
+        keyed = keyed.withColumn(f"_kind_{v}", kind).withColumn(
+            f"_bucket_{v}", F.coalesce(F.floor(x0 / F.lit(width)).cast("long"), F.lit(0).cast("long"))
+        )
+        kinds.append(f"_kind_{v}")
+        buckets.append(f"_bucket_{v}")
+    return keyed, kinds, buckets
+
+
 def equal_pairs(df: DataFrame, vectors: list[str], *, id_col: str = "id") -> DataFrame:
     """(id_a, id_b) for every pair of rows, id_a < id_b, that are equal in every field but the id.
 
-    Candidate pairs meet on an equi-join of the scalar fields (null-safe, so
-    null matches null) and of the vectors' lengths; a row holding a NaN scalar
-    can equal nothing and takes no part.  The tolerant vector check runs on the
-    candidates only, so no pair is formed unless its scalars already agree.
+    Candidates meet on an exact equi-join: every scalar field (null-safe, so
+    null matches null), each vector's length, and a tolerance-aware bucket of
+    each vector's first element, with one side spread to the neighbouring
+    buckets so no close pair is missed.  A row holding a NaN scalar can equal
+    nothing and takes no part.  The tolerant check of whole vectors then runs on
+    these candidates only, so rows that merely share their scalars do not pair up.
     """
     scalars = {f.name: f.dataType for f in df.schema.fields if f.name != id_col and f.name not in vectors}
     no_nan = F.lit(True)
@@ -62,8 +95,12 @@ def equal_pairs(df: DataFrame, vectors: list[str], *, id_col: str = "id") -> Dat
     keyed = df.where(no_nan)
     for v in vectors:
         keyed = keyed.withColumn(f"_len_{v}", F.coalesce(F.size(F.col(v)), F.lit(-1)))
-    keys = list(scalars) + [f"_len_{v}" for v in vectors]
-    a, b = keyed.alias("a"), keyed.alias("b")
+    keyed, kinds, buckets = _first_element_buckets(keyed, vectors)
+    right = keyed
+    for bcol in buckets:
+        right = right.withColumn(bcol, F.explode(F.array(F.col(bcol) - 1, F.col(bcol), F.col(bcol) + 1)))
+    keys = list(scalars) + [f"_len_{v}" for v in vectors] + kinds + buckets
+    a, b = keyed.alias("a"), right.alias("b")
     cond = [F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}")) for k in keys]
     cond.append(F.col(f"a.{id_col}") < F.col(f"b.{id_col}"))
     joined = a.join(b, reduce(lambda x, y: x & y, cond), "inner")
