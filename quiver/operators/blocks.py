@@ -36,13 +36,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quiver.runtime import ship_package
 
 PARTIAL_SCHEMA = "query_id long, id long, distance double, k int"
-RESULT_COLUMNS = ("query_id", "rank", "id", "distance")
 
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 # Rows of the candidate side per cogroup task in the blocked plan.
@@ -750,7 +749,3 @@ def _partial_arrow_schema() -> pa.Schema:
 def self_queries(df: DataFrame, *, id_col: str, vec_col: str) -> DataFrame:
     """Use each row of a table as a query against the same table."""
     return df.select(F.col(id_col).cast("long").alias("query_id"), F.col(vec_col).alias("vector"))
-
-
-def spark_session(df: DataFrame) -> SparkSession:
-    return df.sparkSession
