@@ -25,6 +25,14 @@ only returned when ``include_invalid`` is set, as plain exact search does).
 
 Optional per-query filters (exact category match and a price range) are
 evaluated inside the task, so filtered search needs no extra join.
+
+Index searches use the same engine with a *probe*: candidates carry a group
+(an inverted list, a tree leaf, a cell) and a probe function assigns each query
+the groups it searches.  Every task works the probes out itself, then ranks
+each group only against the queries probing it: by matrix product for large
+groups, by an exact pair list for small ones.  Beyond the broadcast bound the
+probes are computed over the query table and groups meet their queries in a
+bounded cogroup.
 """
 
 from __future__ import annotations
@@ -48,9 +56,10 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 DEFAULT_BLOCK_ROWS = 200_000
 # Queries compared with a batch at once; bounds the distance matrix in memory.
 QUERY_CHUNK = 256
-# Extra finalists taken from the approximate ranking before exact re-scoring, so
-# rounding differences between the matrix product and the canonical sums can
-# never push a true neighbour out.
+# Extra finalists taken from the matrix-product ranking before exact re-scoring:
+# rounding differences between the product and the canonical sums can reorder
+# only candidates within a few ulps of each other, and a true neighbour is lost
+# only if more than this many candidates crowd that narrow band.
 MARGIN = 16
 
 
