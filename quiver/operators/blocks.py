@@ -56,10 +56,9 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 DEFAULT_BLOCK_ROWS = 200_000
 # Queries compared with a batch at once; bounds the distance matrix in memory.
 QUERY_CHUNK = 256
-# Extra finalists taken from the matrix-product ranking before exact re-scoring:
-# rounding differences between the product and the canonical sums can reorder
-# only candidates within a few ulps of each other, and a true neighbour is lost
-# only if more than this many candidates crowd that narrow band.
+# Extra finalists taken from the matrix-product ranking before exact re-scoring.
+# When more candidates than this crowd the k-th distance (within rounding),
+# the query is re-scored over the whole band, so the answer stays exact.
 MARGIN = 16
 
 
@@ -253,6 +252,46 @@ def _filter_mask(c: _Candidates, qb: QueryBlock, sl: slice) -> np.ndarray:
     return mask
 
 
+def _to_approx_scale(metric: str, d: np.ndarray) -> np.ndarray:
+    """An exact distance on the scale of the matrix-product ranking values."""
+    return d - 1.0 if metric == "cosine" else d * d
+
+
+def _widen_crowded(metric, approx, part, r, cidx, d, kq, Xv, xnv, Qs, qnorm):
+    """Make the pre-selection exact: re-score a query over its whole band when needed.
+
+    The matrix product ranks within a rounding error of the exact distances.
+    If the largest pre-selected ranking value lies within that error of the
+    query's k-th exact distance, unselected candidates could still belong to
+    the answer (many exact ties, for instance).  Only then is every candidate
+    of that query whose ranking value falls in the band scored exactly.
+    """
+    m = approx.shape[0]
+    order = np.lexsort((d, r))
+    rs, ds = r[order], d[order]
+    first = np.searchsorted(rs, rs, side="left")
+    pos = np.arange(len(rs)) - first
+    at_k = pos == kq[rs] - 1
+    kth = np.full(m, np.inf)
+    kth[rs[at_k]] = ds[at_k]
+    scale = np.abs(approx[np.isfinite(approx)]).max(initial=1.0)
+    tol = 1e-9 * max(scale, 1.0)
+    limit = _to_approx_scale(metric, kth) + tol
+    boundary = approx[np.arange(m)[:, None], part].max(axis=1)
+    crowded = np.nonzero(np.isfinite(kth) & (boundary <= limit))[0]
+    if not len(crowded):
+        return r, cidx, d
+    keep = ~np.isin(r, crowded)
+    r_l, c_l, d_l = [r[keep]], [cidx[keep]], [d[keep]]
+    for row in crowded:
+        band = np.nonzero(approx[row] <= limit[row])[0]
+        rr = np.full(len(band), row)
+        r_l.append(rr)
+        c_l.append(band)
+        d_l.append(exact_distance(metric, Xv[band], Qs[rr], xnv[band], qnorm[rr]))
+    return np.concatenate(r_l), np.concatenate(c_l), np.concatenate(d_l)
+
+
 def _block_candidates(
     c: _Candidates, qb: QueryBlock, metric: str, include_invalid: bool, exclude_self: bool
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -305,6 +344,8 @@ def _block_candidates(
             eligible = np.isfinite(approx[r, cidx])
             r, cidx = r[eligible], cidx[eligible]
             d = exact_distance(metric, Xv[cidx], Qs[r], xnv[cidx], qb.qnorm[sl][r])
+            if kk < len(valid):
+                r, cidx, d = _widen_crowded(metric, approx, part, r, cidx, d, kq, Xv, xnv, Qs, qb.qnorm[sl])
             rows_l.append(r)
             ids_l.append(c.ids[valid][cidx])
             dist_l.append(d)

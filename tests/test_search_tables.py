@@ -115,3 +115,13 @@ def test_self_join_excludes_self_but_keeps_equal_copies(spark):
     )
     got = {r["query_id"]: (r["id"], r["distance"]) for r in res.collect()}
     assert got[1] == (2, 0.0) and got[2] == (1, 0.0)
+
+
+def test_many_exact_copies_at_the_boundary(spark):
+    # Forty copies of one vector tie exactly: the ten smallest ids must win.
+    rows = [(i, [1.0, 2.0, 3.0]) for i in range(100, 140)] + [(i, [3.0, -1.0, 0.5]) for i in range(40)]
+    df = spark.createDataFrame(rows, "id long, v array<double>").repartition(1)
+    q = spark.createDataFrame([(1, [1.0, 2.0, 3.0])], "query_id long, vector array<double>")
+    for metric in ("cosine", "euclidean"):
+        res = blocks.knn_search(df, q, vec_col="v", dim=3, metric=metric, k=10).orderBy("rank").collect()
+        assert [r["id"] for r in res] == list(range(100, 110))
