@@ -529,13 +529,19 @@ def _searcher_candidates(c: _Candidates, qb: QueryBlock, metric: str, searcher:
 
 
 def exact_searcher(block: np.ndarray, metric: str, q: np.ndarray, k: int) -> list[int]:
-    """The default searcher: exact ranking of one block by a matrix product."""
+    """The default searcher: exact ranking of one block by a matrix product.
+
+    It returns every position scoring within rounding of its k-th best, so ties
+    at the boundary are all handed back and the exact re-scoring picks among them.
+    """
     if metric == "cosine":
         score = -(block @ q) / np.linalg.norm(block, axis=1)
     else:
         score = np.linalg.norm(block - q, axis=1)
-    k = min(k + MARGIN, len(block))
-    return np.argpartition(score, k - 1)[:k].tolist()
+    if k >= len(block):
+        return list(range(len(block)))
+    kth = np.partition(score, k - 1)[k - 1]
+    return np.nonzero(score <= kth + 1e-9 * max(1.0, abs(kth)))[0].tolist()
 
 
 # ---------------------------------------------------------------------------
