@@ -257,7 +257,7 @@ def _to_approx_scale(metric: str, d: np.ndarray) -> np.ndarray:
     return d - 1.0 if metric == "cosine" else d * d
 
 
-def _widen_crowded(metric, approx, part, r, cidx, d, kq, Xv, xnv, Qs, qnorm):
+def _widen_crowded(metric, approx, part, r, cidx, d, kq, Xv, xnv, Qs, qnorm, tol):
     """Make the pre-selection exact: re-score a query over its whole band when needed.
 
     The matrix product ranks within a rounding error of the exact distances.
@@ -274,10 +274,8 @@ def _widen_crowded(metric, approx, part, r, cidx, d, kq, Xv, xnv, Qs, qnorm):
     at_k = pos == kq[rs] - 1
     kth = np.full(m, np.inf)
     kth[rs[at_k]] = ds[at_k]
-    scale = np.abs(approx[np.isfinite(approx)]).max(initial=1.0)
-    tol = 1e-9 * max(scale, 1.0)
     limit = _to_approx_scale(metric, kth) + tol
-    boundary = approx[np.arange(m)[:, None], part].max(axis=1)
+    boundary = np.take_along_axis(approx, part, axis=1).max(axis=1)
     crowded = np.nonzero(np.isfinite(kth) & (boundary <= limit))[0]
     if not len(crowded):
         return r, cidx, d
@@ -303,7 +301,9 @@ def _block_candidates(
     Xv = c.X[valid]
     xnv = c.norm[valid]
     if metric == "cosine":
-        Xu = Xv / xnv[:, None] if len(valid) else Xv
+        # The pre-ranking runs in single precision; exact re-scoring and the
+        # band check in _widen_crowded keep the answer exact.
+        Xu = (Xv / xnv[:, None] if len(valid) else Xv).astype(np.float32)
     else:
         xx = seq_sq_norm(Xv) if len(valid) else np.zeros(0)
     if exclude_self:
@@ -312,7 +312,7 @@ def _block_candidates(
         by_id = np.argsort(valid_ids, kind="stable")
         sorted_ids = valid_ids[by_id]
     if metric == "cosine" and qb.size:
-        Qu_all = qb.Q / qb.qnorm[:, None]
+        Qu_all = (qb.Q / qb.qnorm[:, None]).astype(np.float32)
     for start in range(0, qb.size, QUERY_CHUNK):
         sl = slice(start, min(start + QUERY_CHUNK, qb.size))
         m = sl.stop - sl.start
@@ -345,7 +345,10 @@ def _block_candidates(
             r, cidx = r[eligible], cidx[eligible]
             d = exact_distance(metric, Xv[cidx], Qs[r], xnv[cidx], qb.qnorm[sl][r])
             if kk < len(valid):
-                r, cidx, d = _widen_crowded(metric, approx, part, r, cidx, d, kq, Xv, xnv, Qs, qb.qnorm[sl])
+                # Rounding bound of the ranking values: single-precision cosine
+                # similarities lie in [-1, 1]; squared distances are below |q|^2 + |x|^2.
+                tol = 1e-5 if metric == "cosine" else 1e-9 * (1.0 + float(qq.max()) + float(xx.max()))
+                r, cidx, d = _widen_crowded(metric, approx, part, r, cidx, d, kq, Xv, xnv, Qs, qb.qnorm[sl], tol)
             rows_l.append(r)
             ids_l.append(c.ids[valid][cidx])
             dist_l.append(d)
