@@ -26,13 +26,16 @@ def committed(spark: SparkSession, table: str, epoch: int) -> bool:
 def write_epoch(df: DataFrame, table: str, epoch: int) -> bool:
     """Write one epoch's rows unless that epoch is already complete; True when written.
 
-    An incomplete directory can only be left by an earlier attempt at this same
-    epoch that died before committing; it is replaced.
+    Nothing is ever deleted.  An incomplete directory can only be left by an
+    earlier attempt at this same epoch that died before its job committed, and
+    such an attempt leaves only Spark's hidden temporary files, which readers
+    skip; the new attempt is added next to them.
     """
     spark = df.sparkSession
     if committed(spark, table, epoch):
         return False
-    df.write.mode("overwrite").parquet(epoch_path(table, epoch))
+    path = epoch_path(table, epoch)
+    df.write.mode("append" if path_exists(spark, path) else "errorifexists").parquet(path)
     return True
 
 
