@@ -145,11 +145,14 @@ def start_delete_stream(
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.parquet(source).dropDuplicates(["request_id"])
+    # Request ids are unique and the checkpoint hands every file over once, so
+    # no cross-batch state is kept; repeats are dropped per micro-batch and when
+    # the log is read.
+    stream = reader.parquet(source)
     ids = products.select(F.col(id_col).alias("product_id"))
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        requests = batch.select("request_id", "product_id", "requested_at")
+        requests = batch.select("request_id", "product_id", "requested_at").dropDuplicates(["request_id"])
         write_epoch(requests, paths.table(REQUEST_LOG), epoch)
         existing = requests.where(F.col("product_id").isNotNull()).join(ids, "product_id", "left_semi")
         write_epoch(existing.select("product_id").distinct(), paths.table(TOMBSTONES), epoch)
@@ -216,10 +219,12 @@ def start_search_stream(
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.parquet(source).dropDuplicates(["query_id"])
+    # Query ids are unique and the checkpoint hands every file over once; a
+    # repeated request is answered once per micro-batch and read back once.
+    stream = reader.parquet(source)
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        answers, rejects = answer_requests(products, batch, fields)
+        answers, rejects = answer_requests(products, batch.dropDuplicates(["query_id"]), fields)
         write_epoch(answers, paths.table(ANSWERS), epoch)
         write_epoch(rejects, paths.table(REJECTS), epoch)
 
@@ -228,4 +233,7 @@ def start_search_stream(
 
 
 def answers(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return read_epochs(spark, paths.table(ANSWERS), "query_id long, rank int, id long, distance double").drop("epoch")
+    """Every answered request, each from the first micro-batch that answered it."""
+    rows = read_epochs(spark, paths.table(ANSWERS), "query_id long, rank int, id long, distance double")
+    first = rows.groupBy("query_id").agg(F.min("epoch").alias("epoch"))
+    return rows.join(first, ["query_id", "epoch"], "left_semi").drop("epoch")
