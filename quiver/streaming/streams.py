@@ -43,6 +43,23 @@ def _trigger(writer, available_now: bool, processing_time: str | None):
     return writer.trigger(processingTime=processing_time or "10 seconds")
 
 
+def _start_with_state_partitions(spark: SparkSession, writer, partitions: int | None) -> StreamingQuery:
+    """Start a stateful query with ``partitions`` state partitions.
+
+    Spark fixes a stateful query's partition count from the session setting at
+    its first start and keeps it in the checkpoint; the setting is applied only
+    while the query starts and restored right after.
+    """
+    n = partitions or spark.sparkContext.defaultParallelism
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
+
+
 @dataclass
 class StreamPaths:
     """Where a stream keeps its checkpoint and its output tables."""
@@ -72,6 +89,7 @@ def start_insert_stream(
     files_per_batch: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append arriving records to the collection with ids after ``mark``.
 
@@ -111,7 +129,7 @@ def start_insert_stream(
         write_epoch(bad.select(*keys, "message"), quarantine_table, epoch)
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", paths.checkpoint)
-    return _trigger(writer, available_now, processing_time).start()
+    return _start_with_state_partitions(spark, _trigger(writer, available_now, processing_time), state_partitions)
 
 
 def inserted_records(spark: SparkSession, paths: StreamPaths) -> DataFrame:
