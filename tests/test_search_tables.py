@@ -125,3 +125,32 @@ def test_many_exact_copies_at_the_boundary(spark):
     for metric in ("cosine", "euclidean"):
         res = blocks.knn_search(df, q, vec_col="v", dim=3, metric=metric, k=10).orderBy("rank").collect()
         assert [r["id"] for r in res] == list(range(100, 110))
+
+
+def test_fillers_with_null_distance_obey_filters_and_order(spark):
+    cands = spark.createDataFrame(
+        [
+            (1, "a", 5.0, [1.0, 0.0]),
+            (2, "a", 5.0, None),
+            (3, "b", 5.0, None),
+            (4, "a", None, [0.0, 1.0]),
+            (5, "a", float("nan"), [1.0, 1.0]),
+            (6, "a", 5.0, [0.0, 0.0]),
+        ],
+        "id long, category string, price double, v array<double>",
+    )
+    schema = "query_id long, vector array<double>, k int, category string, min_price double, max_price double"
+    q = spark.createDataFrame(
+        [(1, [1.0, 0.0], 10, "a", None, None), (2, [1.0, 0.0], 10, "a", 1.0, None), (3, [1.0, 0.0], 2, "a", None, 9.0)],
+        schema,
+    )
+    res = blocks.knn_search(cands, q, vec_col="v", dim=2, metric="cosine", filtered=True)
+    got = {}
+    for r in res.orderBy("query_id", "rank").collect():
+        got.setdefault(r["query_id"], []).append((r["id"], r["distance"] is None))
+    # Usable rows first by distance; then null distances by id; filters apply to both.
+    assert got[1] == [(1, False), (5, False), (4, False), (2, True), (6, True)]
+    # A NaN price passes a lower bound; a null price fails it.
+    assert got[2] == [(1, False), (5, False), (2, True), (6, True)]
+    # A NaN price fails an upper bound; k = 2 stops after two rows.
+    assert got[3] == [(1, False), (2, True)]
