@@ -101,3 +101,15 @@ def test_write_version_refuses_existing_location(spark, products):
     W.write_version(products, path, FIELDS)
     with pytest.raises(FileExistsError):
         W.write_version(products, path, FIELDS)
+
+
+def test_strict_guard_passes_once_reported_rows_are_removed(spark, tables):
+    from quiver.plans import writes as WP
+
+    products = spark.read.parquet(f"{tables}/products.parquet")
+    with pytest.raises(ValueError, match="Expected vector of length"):
+        WP.validate_vectors_strict(spark, tables)
+    bad = WP.validate_vectors_report(spark, tables).select("id").distinct()
+    clean = products.join(bad, "id", "left_anti")
+    fields = [VectorField("text_vec", 32, "cosine"), VectorField("shape_vec", 4, "euclidean")]
+    assert W.require_valid_lengths(clean, fields).count() == products.count() - bad.count()
