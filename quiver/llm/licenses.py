@@ -144,11 +144,10 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str], text: str = "text",
     words = lower.select("doc_id", "row", n_words.alias("n_words"), F.when(gate, F.translate("words", UPPER, LOWER)).alias("words"))
     tried = F.filter(_rules(phrases), lambda r: F.contains(F.col("words"), r["keyword"]))
     rules = words.select("doc_id", "row", "n_words", "words", F.explode_outer(tried).alias("rule"))
-    between, found = F.expr("split(words, rule.expression)"), F.expr("regexp_extract_all(words, rule.expression, 0)")
-    places = F.zip_with(
-        F.slice(between, F.lit(1), F.size(found)), found, lambda b, m: F.struct(_spaces(b).alias("before"), _spaces(m).alias("words"))
-    )
-    hits = rules.select("doc_id", "row", "n_words", "rule", F.posexplode_outer(F.when(F.size(found) > 0, places)).alias("i", "hit"))
+    found = rules.withColumn("found", F.expr("regexp_extract_all(words, rule.expression, 0)"))
+    between = F.when(F.size("found") > 0, F.expr("slice(split(words, rule.expression), 1, size(found))"))
+    places = F.zip_with(between, "found", lambda b, m: F.struct(_spaces(b).alias("before"), _spaces(m).alias("words")))
+    hits = found.select("doc_id", "row", "n_words", "rule", F.posexplode_outer(places).alias("i", "hit"))
     # all rows of a document come from one task, which alone numbers them
     hits = hits.repartition("doc_id")
     along = Window.partitionBy("doc_id", "row", "rule.priority").orderBy("i")

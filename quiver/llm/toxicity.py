@@ -26,7 +26,8 @@ from quiver.llm.texts import map_texts, stored, words_of
 FIT_TEXTS = 10_000  # labelled texts of each class, about, that the model is fitted on
 MOST_TERMS = 3000
 LEAST_TEXTS = 3  # toxic texts that must hold a term
-LEAST_EVIDENCE = 2.7  # log odds over their standard error
+LEAST_ODDS = 1.5  # log odds of a term, toxic against clean
+LEAST_RATIO = 15.0  # of its likelihood ratio test
 FUZZY_LENGTH = 5  # shorter terms must match exactly
 WINDOW = 12  # words before and after a hit
 STATES = 200_000  # the automaton's table starts anew beyond this
@@ -118,9 +119,6 @@ class ToxicityModel:
     terms: dict[str, float] = field(default_factory=dict)
     weights: np.ndarray = field(default_factory=lambda: np.array([0.0, 0.0, 0.0, 0.0, -3.0]))
 
-    def scorer(self) -> TextScorer:
-        return TextScorer(self)
-
 
 class TextScorer:
     def __init__(self, model: ToxicityModel) -> None:
@@ -166,12 +164,31 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> np.ndarray
     return w
 
 
+def learn_terms(sample: DataFrame) -> dict[str, float]:
+    """Words that toxic texts hold more often than clean ones, by a likelihood ratio test, with their log odds."""
+    sizes = sample.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
+    toxic_texts, clean_texts = (sizes[0] or 0) + 1.0, (sizes[1] or 0) + 1.0
+
+    def words():
+        return lambda texts: (pa.array([sorted(distinct_words(t)) for t in texts], pa.list_(pa.string())),)
+
+    held = map_texts(sample, words, "words array<string>", ("toxic",)).select("row.toxic", F.explode("words").alias("word"))
+    found = held.groupBy("word").agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c")).where(F.col("t") >= LEAST_TEXTS)
+    odds = F.log((F.col("t") + 0.5) / toxic_texts) - F.log((F.col("c") + 0.5) / clean_texts)
+    share = (F.col("t") + F.col("c")) / (toxic_texts + clean_texts)
+    part = lambda n, texts: F.when(n > 0, n * F.log(n / (share * texts))).otherwise(0.0)
+    ratio = 2 * (part(F.col("t"), toxic_texts) + part(F.col("c"), clean_texts))
+    ranked = found.select("word", odds.alias("odds"), ratio.alias("ratio")).where((F.col("odds") >= LEAST_ODDS) & (F.col("ratio") >= LEAST_RATIO))
+    return {r["word"]: r["odds"] for r in ranked.orderBy(F.desc("ratio"), "word").limit(MOST_TERMS).collect()}
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, texts: int = FIT_TEXTS) -> ToxicityModel:
-    """Learn the terms from one half of about ``texts`` labelled texts per class, and the weights from the other half.
+    """Learn the terms and their weights from about ``texts`` labelled texts per class.
 
     ``docs`` has doc_id and text, ``labels`` doc_id and toxic (0 or 1, others are
     passed over).  The texts are chosen by a hash of their id.  Copies of a text
-    count once.  If a class has no texts, the model knows no terms.
+    count once.  The weights are fitted on hits of terms that were learnt from
+    the other half of the texts.  If a class has no texts, the model knows no terms.
     """
     labels = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     counts = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
@@ -183,30 +200,21 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, texts: int = FIT_TEXTS) ->
     # at most about 2 * texts rows of two numbers
     chosen = docs.select("doc_id", "text").dropna().join(F.broadcast(drawn), "doc_id")
     sample = stored(chosen.dropDuplicates(["text"]).withColumn("half", F.pmod(F.xxhash64("text"), F.lit(2))), "toxicity")
+    rows = []
+    for half in (0, 1):
+        other = ToxicityModel(learn_terms(sample.where(F.col("half") != half)))
 
-    def words():
-        return lambda found: (pa.array([sorted(distinct_words(t)) for t in found], pa.list_(pa.string())),)
-
-    first = sample.where("half = 0")
-    sizes = first.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
-    held = map_texts(first, words, "words array<string>", ("toxic",)).select("row.toxic", F.explode("words").alias("word"))
-    found = held.groupBy("word").agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c")).where(F.col("t") >= LEAST_TEXTS)
-    toxic, clean = F.col("t") + 0.5, F.col("c") + 0.5
-    odds = F.log(toxic / ((sizes[0] or 0) + 1.0)) - F.log(clean / ((sizes[1] or 0) + 1.0))
-    ranked = found.select("word", odds.alias("odds"), (odds / F.sqrt(1 / toxic + 1 / clean)).alias("evidence"))
-    best = ranked.where(F.col("evidence") >= LEAST_EVIDENCE).orderBy(F.desc("evidence"), "word").limit(MOST_TERMS).collect()
-    model = ToxicityModel({r["word"]: r["odds"] for r in best})
-
-    def features():
-        scorer = model.scorer()
-        return lambda found: (pa.array([scorer.features(t) for t in found], pa.list_(pa.float64())),)
+        def features(model=other):
+            scorer = TextScorer(model)
+            return lambda found: (pa.array([scorer.features(t) for t in found], pa.list_(pa.float64())),)
 
-    rows = map_texts(sample.where("half = 1"), features, "x array<double>", ("toxic",)).select("row.toxic", "x").collect()
+        hits = map_texts(sample.where(F.col("half") == half), features, "x array<double>", ("toxic",))
+        rows += hits.select("row.toxic", "x").collect()
+    model = ToxicityModel(learn_terms(sample))
     if len({r["toxic"] for r in rows}) == 2:
-        y = np.array([r["toxic"] for r in rows], float)
-        weight = np.where(y == 1, 1 / share[1], 1 / share[0])
-        order = np.lexsort(np.array([r["x"] for r in rows]).T)
-        model.weights = fit_logistic(np.array([r["x"] for r in rows])[order], y[order], weight[order])
+        rows.sort(key=lambda r: (r["x"], r["toxic"]))
+        x, y = np.array([r["x"] for r in rows]), np.array([r["toxic"] for r in rows], float)
+        model.weights = fit_logistic(x, y, np.where(y == 1, 1 / share[1], 1 / share[0]))
     return model
 
 
@@ -218,7 +226,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, keep=("doc_id",), text
     """
 
     def start():
-        scorer = model.scorer()
+        scorer = TextScorer(model)
         return lambda texts: (pa.array(scorer.score(texts)),)
 
     return map_texts(docs, start, "score double", keep, text)
