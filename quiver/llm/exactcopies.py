@@ -3,8 +3,8 @@
 Every task sends the sorted fingerprints of its texts to their owners, each of
 which looks after one range of fingerprints.  The gaps between sorted
 fingerprints are Golomb-Rice coded, about three bytes each.  An owner answers
-with one bit per fingerprint: does another task hold it too?  Only texts whose
-bit is set are shuffled, and are compared byte by byte.
+with one bit per fingerprint: does another task hold it too?  Texts whose bit is
+not set are single.  The others are shuffled and compared byte by byte.
 """
 
 from __future__ import annotations
@@ -140,7 +140,8 @@ def exact_copies(docs: DataFrame, text: str = "text", key: str = "doc_id") -> Da
     equal = texts.join(suspected, "fingerprint", "left_semi").groupBy("bare").count().where("count > 1")
     groups = equal.select(F.sha2("bare", 256).alias("text_sha256"), F.col("count").alias("group_size"))
     best = F.min(F.struct(-F.col("n_chars"), F.col("doc_id").isNull(), "doc_id", "run", "place")).alias("first")
-    stays = rows.join(groups, "text_sha256").groupBy("text_sha256", "group_size").agg(best)
+    # every task first picks the best of its own copies
+    stays = rows.groupBy("text_sha256").agg(best).join(groups, "text_sha256")
     return rows.join(stays, "text_sha256", "left").select(
         "doc_id",
         F.when(F.col("first").isNull(), F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("keep_id"),
