@@ -80,7 +80,8 @@ def knn(
     scored = with_distance(base.select(id_col, f.name, *keep), f, q).drop(f.name)
     cols = ["rank", id_col, "distance", *keep]
     if k is None:
-        return dense_row_number(scored, order_by_distance(id_col), "rank").select(*cols)
+        ranked = dense_row_number(scored, order_by_distance(id_col), "rank")
+        return ranked.withColumn("rank", F.col("rank").cast("int")).select(*cols)
     top = scored.orderBy(*order_by_distance(id_col)).limit(k)
     # At most k rows, already in one partition after the limit.
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order_by_distance(id_col))))

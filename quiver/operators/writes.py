@@ -177,21 +177,24 @@ def insert_sequential(
     out_path: str,
     *,
     mark: int,
+    base: Version | None = None,
     keys: tuple[str, ...] = ("batch_id", "seq"),
     order: tuple[str, ...] = ("received_at", "batch_id", "seq"),
 ) -> InsertResult:
     """Validate, collapse repeats, number from ``mark`` + 1 and write the new rows.
 
-    Only the new rows are written (to ``out_path``); the caller adds that
-    location to the collection's version.  Returns the written rows (with the
-    insert keys) read back, and the quarantined records.
+    Only the new rows are written: their target columns to ``out_path``, and
+    which delivery got which id to ``{out_path}-keys``.  Returns the written rows
+    with the insert keys, the quarantined records and, when ``base`` is given,
+    the version that holds the rows of ``base`` and the new ones.
     """
     unique = one_per_key(records, list(keys))
     good, bad = split_quarantine(unique, fields)
     numbered = number_after(good, mark, list(order))
     cols = [c for c in target_columns if c != "id"]
-    written = write_version(numbered.select("id", *cols, *keys), out_path, fields)
-    return InsertResult(written, bad.select(*keys, "message"))
+    written = write_version(numbered.select("id", *cols), out_path, fields)
+    numbers = write_version(numbered.select("id", *keys), f"{out_path}-keys")
+    return InsertResult(written.join(numbers, "id"), bad.select(*keys, "message"), base and base.appended(out_path))
 
 
 def insert_uuid(

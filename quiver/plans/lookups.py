@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quiver.operators import collection as C
 from quiver.operators import filters as P
-from quiver.sources.collections import PRODUCT_SCHEMA, fresh_path, product_fields, read_table, table_path
+from quiver.sources.collections import PRODUCT_SCHEMA, product_fields, read_table, table_path
 
 
 def products(spark: SparkSession, tables: str) -> DataFrame:
@@ -112,10 +112,10 @@ def id_high_water_mark(spark: SparkSession, tables: str) -> DataFrame:
 def register_collection(spark: SparkSession, tables: str, path: str | None = None) -> DataFrame:
     """Declare products from the vector_fields catalog and create its table empty if absent.
 
-    With no ``path`` the table is created at a fresh place in the shared folder.
+    The table lies beside the catalog unless ``path`` names another place.
     """
     catalog = read_table(spark, tables, "vector_fields")
-    return C.register_collection(spark, catalog, "products", path or fresh_path(spark, "products"), PRODUCT_SCHEMA)
+    return C.register_collection(spark, catalog, "products", path or table_path(tables, "products"), PRODUCT_SCHEMA)
 
 
 # Reference SQL (DuckDB, tables as views under their names) stating what each job returns.

@@ -96,12 +96,11 @@ def points_import_append(spark: SparkSession, tables: str) -> DataFrame:
     rows, quarantine = _import_named(spark, tables)
     quarantine.write.parquet(fresh_path(spark, "import-quarantine"))
     numbered = W.number_after(rows.withColumnRenamed("id", "point_id"), W.next_id_base(products), ["point_id"])
-    written = W.write_version(
-        numbered.select("id", *[c for c in PRODUCT_COLUMNS if c not in ("id", "created_at")],
-                        F.lit(None).cast("timestamp").alias("created_at"), "point_id"),
-        fresh_path(spark, "products-append"), fields,
+    path = fresh_path(spark, "products-append")
+    W.write_version(
+        numbered.withColumn("created_at", F.lit(None).cast("timestamp")).select(*PRODUCT_COLUMNS), path, fields
     )
-    return written.select("point_id", "id")
+    return W.write_version(numbered.select("point_id", "id"), f"{path}-keys")
 
 
 def records_allclose(spark: SparkSession, tables: str, other: DataFrame | None = None) -> DataFrame:

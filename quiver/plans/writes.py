@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quiver.operators import filters as P
 from quiver.operators import writes as W
 from quiver.sources import snapshots as S
-from quiver.sources.collections import PRODUCT_COLUMNS, fresh_path, product_fields, read_table
+from quiver.sources.collections import PRODUCT_COLUMNS, fresh_path, product_fields, read_table, table_path
 
 
 def _products(spark: SparkSession, tables: str) -> DataFrame:
@@ -85,13 +85,23 @@ def bulk_insert_sequential(spark: SparkSession, tables: str, out_path: str | Non
     vector are quarantined (written aside with their message).  The new rows go
     to a new location that, with the existing table, forms the next version.
     """
-    products = _products(spark, tables)
+    res = append_inserts(spark, tables, products_version(tables), out_path)
+    return res.inserted.select("id", "batch_id", "seq", "name", "category", "price")
+
+
+def products_version(tables: str) -> W.Version:
+    """The stored products as a version that inserts can be added to."""
+    return W.Version((table_path(tables, "products"),), PRODUCT_COLUMNS)
+
+
+def append_inserts(spark: SparkSession, tables: str, version: W.Version, out_path: str | None = None) -> W.InsertResult:
+    """Add product_inserts to any version of products; the result's ``version`` reads old and new rows."""
     res = W.insert_sequential(
         read_table(spark, tables, "product_inserts"), _fields(spark, tables), list(PRODUCT_COLUMNS),
-        out_path or fresh_path(spark, "products-append"), mark=W.next_id_base(products),
+        out_path or fresh_path(spark, "products-append"), mark=W.next_id_base(version.read(spark)), base=version,
     )
     res.quarantine.write.parquet(fresh_path(spark, "insert-quarantine"))
-    return res.inserted.select("id", "batch_id", "seq", "name", "category", "price")
+    return res
 
 
 def bulk_insert_uuid(spark: SparkSession, tables: str, out_path: str | None = None) -> DataFrame:
@@ -130,8 +140,9 @@ def snapshot_resume_insert(spark: SparkSession, tables: str) -> DataFrame:
     loaded = S.load_snapshot(spark, snap)
     res = W.insert_sequential(
         read_table(spark, tables, "product_inserts"), loaded.fields, list(PRODUCT_COLUMNS),
-        fresh_path(spark, "products-append"), mark=loaded.mark,
+        fresh_path(spark, "products-append"), mark=loaded.mark, base=W.Version((f"{snap}/rows",), PRODUCT_COLUMNS),
     )
+    res.quarantine.write.parquet(fresh_path(spark, "insert-quarantine"))
     return res.inserted.select("batch_id", "seq", "id")
 
 

@@ -10,7 +10,6 @@ read.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from dataclasses import dataclass
@@ -120,10 +119,6 @@ def with_vector_metadata(df: DataFrame, fields: dict[str, VectorField] | list[Ve
     return df.select(*cols)
 
 
-def empty_products(spark: SparkSession, fields: dict[str, VectorField]) -> DataFrame:
-    return with_vector_metadata(spark.createDataFrame([], PRODUCT_SCHEMA), fields)
-
-
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder for tables this library writes (indexes, new versions, logs).
 
@@ -156,10 +151,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def ensure_local_dir(path: str) -> None:
-    if "://" not in path:
-        os.makedirs(local_path(path), exist_ok=True)
+def table_state(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Changes whenever the table's files do: their number, and a hash over their names, sizes and times."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    marks = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return tuple(int(x or 0) for x in files.agg(F.count(F.lit(1)), F.sum(marks)).first())

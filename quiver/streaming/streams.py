@@ -134,7 +134,7 @@ def start_insert_stream(
 
 def inserted_records(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Everything the insert stream has appended so far."""
-    return spark.read.option("basePath", paths.table(INSERT_LOG)).parquet(paths.table(INSERT_LOG)).drop("epoch")
+    return read_epochs(spark, paths.table(INSERT_LOG), "id long").drop("epoch")
 
 
 # ---------------------------------------------------------------------------

@@ -7,6 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from quiver.sources.collections import VectorField
+from quiver.streaming import epochs
 from quiver.streaming import streams as S
 
 FIELDS = [VectorField("v", 2, "euclidean")]
@@ -74,3 +75,13 @@ def test_delete_stream_outcomes_do_not_depend_on_batching(spark):
     left = sorted(r["id"] for r in S.current_products(spark, products, paths).collect())
     assert left == [1]
     assert S.current_products(spark, products, paths).where(F.col("id") == 2).count() == 0
+
+
+def test_an_unfinished_batch_is_written_again_and_read_once(spark, tmp_path):
+    table, rows = f"{tmp_path}/log", spark.range(100)
+    assert epochs.write_epoch(rows, table, 0) and epochs.write_epoch(rows, table, 1)
+    next((tmp_path / "log" / "epoch=1").glob("attempt=*/_SUCCESS")).unlink()  # as if stopped just before the end
+    assert epochs.read_epochs(spark, table, "id long").count() == 100
+    assert epochs.write_epoch(rows, table, 1) and not epochs.write_epoch(rows, table, 1)
+    assert epochs.read_epochs(spark, table, "id long").count() == 200
+    assert epochs.read_epochs(spark, table, "id long", before=1).count() == 100

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from quiver.operators import writes as W
+from quiver.plans import writes
 from quiver.sources import snapshots as S
-from quiver.sources.collections import VectorField, field_from_metadata
+from quiver.sources.collections import PRODUCT_COLUMNS, VectorField, field_from_metadata
 
 FIELDS = [VectorField("v", 2, "euclidean")]
 T0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -113,3 +114,20 @@ def test_strict_guard_passes_once_reported_rows_are_removed(spark, tables):
     clean = products.join(bad, "id", "left_anti")
     fields = [VectorField("text_vec", 32, "cosine"), VectorField("shape_vec", 4, "euclidean")]
     assert W.require_valid_lengths(clean, fields).count() == products.count() - bad.count()
+
+
+def test_versions_hold_old_and_new_rows(spark, tables):
+    before = writes.products_version(tables)
+    first = writes.append_inserts(spark, tables, before)
+    second = writes.append_inserts(spark, tables, first.version)
+    old, once, twice = (v.read(spark) for v in (before, first.version, second.version))
+    new = first.inserted.count()
+    assert once.columns == twice.columns == list(PRODUCT_COLUMNS)
+    assert (once.count(), twice.count()) == (old.count() + new, old.count() + 2 * new)
+    assert W.next_id_base(twice) == W.next_id_base(old) + 2 * new
+
+
+def test_strict_delete_names_a_missing_id_and_writes_nothing(spark, tables, tmp_path):
+    with pytest.raises(W.MissingIdsError, match=r"Record with id \d+ not found in collection products"):
+        writes.strict_delete(spark, tables, f"{tmp_path}/out")
+    assert not (tmp_path / "out").exists()
