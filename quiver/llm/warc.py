@@ -176,7 +176,8 @@ def read_archives(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES, payload:
                     if held:
                         yield pa.RecordBatch.from_pylist(held, schema)
 
-    return archives.select("file").repartition(F.col("file")).mapInArrow(read, CHUNKS)
+    # a task for each archive, few bytes though the table of their names has
+    return archives.select("file").repartitionByRange(max(1, archives.count()), "file").mapInArrow(read, CHUNKS)
 
 
 def archive_folder(spark: SparkSession) -> str:
