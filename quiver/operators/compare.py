@@ -77,8 +77,8 @@ def _first_element_buckets(df: DataFrame, vectors: list[str]) -> tuple[DataFrame
     return keyed, kinds, buckets
 
 
-def equal_pairs(df: DataFrame, vectors: list[str], *, id_col: str = "id") -> DataFrame:
-    """(id_a, id_b) for every pair of rows, id_a < id_b, that are equal in every field but the id.
+def _sides(df: DataFrame, vectors: list[str], id_col: str) -> tuple[DataFrame, DataFrame, Column]:
+    """Tables ``a`` and ``b`` and the condition under which row a is equal to row b and has the smaller id.
 
     Candidates meet on an exact equi-join: every scalar field (null-safe, so
     null matches null), each vector's length, and a tolerance-aware bucket of
@@ -103,6 +103,17 @@ def equal_pairs(df: DataFrame, vectors: list[str], *, id_col: str = "id") -> Dat
     a, b = keyed.alias("a"), right.alias("b")
     cond = [F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}")) for k in keys]
     cond.append(F.col(f"a.{id_col}") < F.col(f"b.{id_col}"))
-    joined = a.join(b, reduce(lambda x, y: x & y, cond), "inner")
-    close = reduce(lambda x, y: x & y, [V.allclose(F.col(f"a.{v}"), F.col(f"b.{v}")) for v in vectors], F.lit(True))
-    return joined.where(close).select(F.col(f"a.{id_col}").alias("id_a"), F.col(f"b.{id_col}").alias("id_b"))
+    cond += [V.allclose(F.col(f"a.{v}"), F.col(f"b.{v}")) for v in vectors]
+    return a, b, reduce(lambda x, y: x & y, cond)
+
+
+def equal_pairs(df: DataFrame, vectors: list[str], *, id_col: str = "id") -> DataFrame:
+    """(id_a, id_b) for every pair of rows, id_a < id_b, that are equal in every field but the id."""
+    a, b, same = _sides(df, vectors, id_col)
+    return a.join(b, same).select(F.col(f"a.{id_col}").alias("id_a"), F.col(f"b.{id_col}").alias("id_b"))
+
+
+def repeated_ids(df: DataFrame, vectors: list[str], *, id_col: str = "id") -> DataFrame:
+    """Ids of the rows that repeat the values of a row with a smaller id; no pairs are listed."""
+    a, b, same = _sides(df, vectors, id_col)
+    return b.join(a, same, "left_semi").select(id_col).distinct()

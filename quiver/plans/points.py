@@ -118,8 +118,8 @@ def equal_value_pairs(spark: SparkSession, tables: str) -> DataFrame:
 def dedupe_equal_values(spark: SparkSession, tables: str, out_path: str | None = None) -> DataFrame:
     """Drop products repeating a smaller id's values (by id) and write the survivors."""
     products = _products(spark, tables)
-    pairs = CMP.equal_pairs(products, [f.name for f in _fields(spark, tables)])
-    survivors = W.delete_ids(products, pairs, "id_b")
+    repeats = CMP.repeated_ids(products, [f.name for f in _fields(spark, tables)])
+    survivors = W.delete_ids(products, repeats, "id")
     return W.write_version(survivors, out_path or fresh_path(spark, "products"), _fields(spark, tables))
 
 
