@@ -131,3 +131,33 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     return language.predict_languages(docs, network).select(
         "row.doc_id", (_remainder("row.doc_id", 5) == 0).alias("held_out"), "lang_pred", "score"
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what a query returns.
+
+URL_VERDICTS_SQL = r"""
+WITH rules(rule_host, rule_path, verdict) AS (
+  VALUES ('com', '/', 'allow'), ('example.com', '/en/', 'block'), ('www.example.com', '/en/', 'allow'),
+         ('net', '/es/', 'block'), ('net', '/fr/', 'block')),
+parsed AS (
+  SELECT page_id,
+         translate(regexp_extract(coalesce(url, ''), '(?s)^.*?://([^/?#]*)', 1),
+                   'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+         regexp_extract(coalesce(url, ''), '(?s)^.*?://[^/?#]*([^?#]*)', 1) AS path
+  FROM pages)
+SELECT page_id, host, path,
+       arg_max(rule_host || rule_path, length(rule_host || rule_path)) AS rule,
+       coalesce(arg_max(verdict, length(rule_host || rule_path)), 'allow') AS verdict
+FROM parsed LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
+GROUP BY page_id, host, path
+"""
+
+EXACT_COPY_GROUPS_SQL = r"""
+WITH texts AS (
+  SELECT doc_id, length(coalesce(text, '')) AS n_chars,
+         sha256(regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g')) AS text_sha256
+  FROM documents)
+SELECT doc_id, first_value(doc_id) OVER best AS keep_id, count(*) OVER (PARTITION BY text_sha256) AS group_size,
+       doc_id = first_value(doc_id) OVER best AS kept, text_sha256
+FROM texts WINDOW best AS (PARTITION BY text_sha256 ORDER BY n_chars DESC, doc_id)
+"""
