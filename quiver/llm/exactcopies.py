@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from quiver.llm.texts import stored
+from quiver.llm.texts import join_by_key, stored
 from quiver.runtime import ship_package
 
 FINGERPRINT_BITS = 40
@@ -85,7 +85,8 @@ def exact_copies(docs: DataFrame, text: str = "text", key: str = "doc_id") -> Da
     """
     spark = docs.sparkSession
     ship_package(spark)
-    owner_bits = max(LEAST_OWNERS, -(-docs.count() // OWNED)).bit_length()
+    total = docs.count()
+    owner_bits = max(LEAST_OWNERS, -(-total // OWNED)).bit_length()
     whole = F.coalesce(F.col(f"`{text}`").cast("string"), F.lit(""))
     bare = without_white_space(whole)
     fingerprint = F.shiftrightunsigned(F.xxhash64(bare), 64 - FINGERPRINT_BITS)
@@ -138,14 +139,14 @@ def exact_copies(docs: DataFrame, text: str = "text", key: str = "doc_id") -> Da
     texts = docs.select(bare.alias("bare")).withColumn("fingerprint", F.shiftrightunsigned(F.xxhash64("bare"), 64 - FINGERPRINT_BITS))
     # grouping by the text itself compares bytes; each task first counts its own copies, so a text leaves it once
     equal = texts.join(suspected, "fingerprint", "left_semi").groupBy("bare").count().where("count > 1")
-    groups = equal.select(F.sha2("bare", 256).alias("text_sha256"), F.col("count").alias("group_size"))
+    groups = equal.select(F.sha2("bare", 256).alias("text_sha256"), F.col("count").alias("size"))
     best = F.min(F.struct(-F.col("n_chars"), F.col("doc_id").isNull(), "doc_id", "run", "place")).alias("first")
     # every task first picks the best of its own copies
-    stays = rows.groupBy("text_sha256").agg(best).join(groups, "text_sha256")
-    return rows.join(stays, "text_sha256", "left").select(
+    stays = stored(rows.groupBy("text_sha256").agg(best).join(groups, "text_sha256"), "survivors")
+    return join_by_key(rows, stays, "text_sha256", total).select(
         "doc_id",
         F.when(F.col("first").isNull(), F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("keep_id"),
-        F.coalesce("group_size", F.lit(1)).cast("bigint").alias("group_size"),
+        F.coalesce("size", F.lit(1)).cast("bigint").alias("group_size"),
         F.coalesce((F.col("run") == F.col("first.run")) & (F.col("place") == F.col("first.place")), F.lit(True)).alias("kept"),
         "text_sha256",
     )

@@ -8,7 +8,7 @@ The bits are grouped into partitions, correlated bits together.  Partition i
 gets its own threshold t_i, where the sum of all (t_i + 1) is distance + 1: of
 two linked fingerprints, at least one partition then differs in at most t_i bits.
 Dynamic programming picks the thresholds (-1 leaves a partition out) with the
-least expected work, estimated on a sample.  Values that differ in at most t bits
+least expected work, estimated from all fingerprints.  Values that differ in at most t bits
 agree once those bits are masked, so each fingerprint is filed under its masked
 values, and only fingerprints in the same file are compared.
 """
@@ -25,13 +25,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quiver.llm.components import connected_components
-from quiver.llm.texts import map_texts, stored
+from quiver.llm.texts import join_by_key, map_texts, stored
 from quiver.runtime import ship_package
 
 SHINGLE = 4
 DISTANCE = 4
 SEED = 42
-SAMPLE = 4096  # fingerprints from which the costs of the search are estimated; results do not depend on it
+PARTNERS = 16  # others that each fingerprint meets, to estimate how many agree in a partition; results do not depend on it
 KEY_COST = 500  # comparing so many pairs takes as long as filing a fingerprint under one more value
 FILE_ROWS = 4096  # larger files are compared block by block
 
@@ -63,11 +63,44 @@ def fingerprints(docs: DataFrame, keep=("doc_id",), text: str = "text", shingle:
     return map_texts(docs, start, "fingerprint bigint", keep, text)
 
 
-def group_bits(bits: np.ndarray, partitions: int) -> list[list[int]]:
+def mask_of(bits) -> int:
+    return sum(1 << b for b in bits)
+
+
+def bit_counts(prints: np.ndarray) -> np.ndarray:
+    """For each two bits, how many fingerprints have both set; then the number of fingerprints."""
+    bits = ((prints[:, None] >> np.arange(64, dtype=np.uint64)) & np.uint64(1)).astype(np.float64)
+    return np.append((bits.T @ bits).ravel(), len(prints)).astype(np.int64)
+
+
+def distance_counts(prints: np.ndarray, groups: list[list[int]]) -> np.ndarray:
+    """For each group of bits, how many pairs differ in 0, 1, ... 64 of them; each fingerprint meets the next few."""
+    counts = np.zeros((len(groups), 65), np.int64)
+    for step in range(1, min(PARTNERS + 1, len(prints))):
+        differ = prints[step:] ^ prints[:-step]
+        for g, group in enumerate(groups):
+            counts[g] += np.bincount(np.bitwise_count(differ & np.uint64(mask_of(group))), minlength=65)
+    return counts.ravel()
+
+
+def summed(nodes: DataFrame, count) -> np.ndarray:
+    """The sum of the arrays that ``count`` returns for the fingerprints of each batch."""
+
+    def run(batches):
+        total = sum(count(batch.column("fingerprint").to_numpy().view(np.uint64)) for batch in batches)
+        if np.ndim(total):
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], names=["place", "n"])
+
+    parts = nodes.select("fingerprint").mapInArrow(run, "place bigint, n bigint")
+    return np.array([r["n"] for r in parts.groupBy("place").agg(F.sum("n").alias("n")).orderBy("place").collect()], np.int64)
+
+
+def group_bits(counts: np.ndarray, partitions: int) -> list[list[int]]:
     """Bit positions in equal groups; each begins with the bit most correlated with the rest and takes its closest ones."""
-    spread = bits - bits.mean(axis=0)
-    norm = np.sqrt((spread**2).sum(axis=0)) + 1e-9
-    close = np.abs(spread.T @ spread / np.outer(norm, norm))
+    both = counts[:-1].reshape(64, 64) / counts[-1]
+    spread = both - np.outer(np.diag(both), np.diag(both))
+    norm = np.sqrt(np.diag(spread)) + 1e-9
+    close = np.abs(spread / np.outer(norm, norm))
     free, groups = set(range(64)), []
     for size in (len(part) for part in np.array_split(np.arange(64), partitions)):
         left = sorted(free)
@@ -93,27 +126,30 @@ def allocate(costs: list[list[float]], distance: int) -> tuple[float, list[int]]
     return best[distance + 1]
 
 
-def search_masks(sample: np.ndarray, count: int, distance: int) -> list[int]:
-    """The masks under which fingerprints are filed, for ``count`` fingerprints like those in ``sample`` (uint64)."""
-    bits = ((sample[:, None] >> np.arange(64, dtype=np.uint64)) & np.uint64(1)).astype(np.float64)
+def search_masks(sum_over, distance: int) -> list[int]:
+    """The masks under which fingerprints are filed.
+
+    ``sum_over(count)`` returns the sum of ``count(fingerprints)`` over all of them.
+    """
+    counts = sum_over(bit_counts)
+    layouts = [group_bits(counts, partitions) for partitions in range(1, distance + 2)]
+    groups = list(chain(*layouts))
+    pairs = sum_over(lambda prints: distance_counts(prints, groups)).reshape(-1, 65)
+    within = iter(np.cumsum(pairs, axis=1) / np.maximum(pairs.sum(axis=1, keepdims=True), 1))
     plans = []
-    for partitions in range(1, distance + 2):
-        groups, costs = group_bits(bits, partitions), []
-        for group in groups:
-            own = bits[:1024, group]
-            differ = own.sum(axis=1)[:, None] + own.sum(axis=1)[None, :] - 2 * own @ own.T
-            np.fill_diagonal(differ, 65)
+    for layout in layouts:
+        costs = []
+        for group, share in zip(layout, within):
             cost = [0.0]
             for t in range(distance + 1):
                 chance = sum(comb(len(group), k) for k in range(t + 1)) / 2 ** len(group)
-                cost.append(comb(len(group), t) * KEY_COST + count * max(chance, float((differ <= t).mean())))
+                cost.append(comb(len(group), t) * KEY_COST + float(counts[-1]) * max(chance, float(share[t])))
             costs.append(cost)
-        total, thresholds = allocate(costs, distance)
-        plans.append((total, thresholds, groups))
-    _, thresholds, groups = min(plans)
+        plans.append((*allocate(costs, distance), layout))
+    _, thresholds, layout = min(plans)
     return [
-        sum(1 << b for b in group if b not in hidden)
-        for group, t in zip(groups, thresholds)
+        mask_of(b for b in group if b not in hidden)
+        for group, t in zip(layout, thresholds)
         if t >= 0
         for hidden in combinations(group, t)
     ]
@@ -147,10 +183,9 @@ def link_files(files: np.ndarray, prints: np.ndarray, distance: int) -> tuple[np
 def near_links(nodes: DataFrame, distance: int = DISTANCE) -> DataFrame:
     """Links (a, b) that connect all distinct ``fingerprint`` values of ``nodes`` at most ``distance`` bits apart."""
     ship_package(nodes.sparkSession)
-    drawn = nodes.select("fingerprint").orderBy(F.xxhash64("fingerprint")).limit(SAMPLE).collect()
-    if len(drawn) < 2:
+    if nodes.limit(2).count() < 2:
         return nodes.sparkSession.createDataFrame([], "a bigint, b bigint")
-    masks = search_masks(np.array([r[0] for r in drawn], np.int64).view(np.uint64), nodes.count(), distance)
+    masks = search_masks(lambda count: summed(nodes, count), distance)
     signed = np.array(masks, np.uint64).view(np.int64).tolist()
     filed = nodes.select("fingerprint", F.posexplode(F.array(*[F.col("fingerprint").bitwiseAND(F.lit(m)) for m in signed])))
     filed = filed.select("fingerprint", F.col("pos").alias("mask"), F.col("col").alias("value"))
@@ -192,12 +227,12 @@ def near_copies(docs: DataFrame, text: str = "text", key: str = "doc_id", shingl
     """
     prints = fingerprints(docs.withColumnRenamed(key, "doc_id"), ("doc_id",), text, shingle)
     prints = stored(prints.select("row.doc_id", "fingerprint"), "simhashes")
-    nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
+    nodes = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("size")), "simhashes")
     groups = connected_components(near_links(nodes, distance)).withColumnRenamed("node", "fingerprint")
     members = nodes.join(groups, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
     smallest = members.groupBy("component").agg(F.min("first").alias("component_id"))
-    places = members.join(smallest, "component").select("fingerprint", "component_id")
-    return prints.join(places, "fingerprint").select(
+    places = members.join(smallest, "component").select("fingerprint", "component_id", "size")
+    return join_by_key(prints, places, "fingerprint", prints.count()).select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )
 

@@ -16,6 +16,8 @@ from quiver.sources.collections import fresh_path
 
 PIECE_BYTES = 4 << 20  # texts handed over at once; a longer text comes alone
 
+HOT_KEYS = 1000  # a key that more than one in so many rows hold is joined by broadcast
+
 # Lower-cases A-Z and turns every other ASCII character that is no digit or letter into a space.
 WORD_BYTES = bytes(
     b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256)
@@ -34,6 +36,22 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def join_by_key(rows: DataFrame, table: DataFrame, key: str, total: int) -> DataFrame:
+    """``rows`` (``total`` in all) with the columns of ``table``, which has one row per ``key``; null where it has none.
+
+    The column ``size`` of ``table`` tells how many rows hold the key.  The few
+    keys of very many rows are broadcast, so that no task gets all rows of a key.
+    """
+    found = F.struct(*[c for c in table.columns if c != key])
+    hot = table.where(F.col("size") * HOT_KEYS > total).select(key, found.alias("hot"))  # fewer than HOT_KEYS rows
+    # rows that found their key already are dealt out by a number that no other row of the table has
+    part = F.when(F.col("hot").isNull(), -1).otherwise(F.monotonically_increasing_id())
+    dealt = rows.join(F.broadcast(hot), key, "left").withColumn("part", part)
+    rest = table.select(key, F.lit(-1).cast("bigint").alias("part"), found.alias("found"))
+    both = F.coalesce("hot", "found")
+    return dealt.join(rest, [key, "part"], "left").select(*rows.columns, *[both[c].alias(c) for c in table.columns if c != key])
+
+
 def carried(columns: Iterable[str]):
     """The named columns as one struct, so that no name can clash with a new column."""
     return F.struct(*[F.col(f"`{c}`").alias(c) for c in columns])

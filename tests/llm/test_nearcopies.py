@@ -70,14 +70,22 @@ def test_links_of_random_and_crowded_fingerprints(spark, monkeypatch):
 
 def test_every_near_pair_agrees_under_a_mask():
     rng = np.random.default_rng(3)
-    sample = rng.integers(0, 2**63, 500).astype(np.uint64)
-    for count in (10**3, 10**7, 10**10):
-        masks = nearcopies.search_masks(sample, count, 4)
+    prints = rng.integers(0, 2**63, 500).astype(np.uint64)
+    for times in (1, 10**4, 10**7):
+        masks = nearcopies.search_masks(lambda count: count(prints) * times, 4)
         for _ in range(2000):
             changed = sum(1 << int(b) for b in rng.choice(64, 4, replace=False))
             assert any(not changed & m for m in masks)
 
 
+def test_statistics_cover_all_fingerprints(spark):
+    prints = np.random.default_rng(4).integers(-(2**63), 2**63, 3000)
+    nodes = spark.createDataFrame([(int(p),) for p in prints], "fingerprint bigint").repartition(5)
+    assert (nearcopies.summed(nodes, nearcopies.bit_counts) == nearcopies.bit_counts(prints.view(np.uint64))).all()
+    pairs = nearcopies.summed(nodes, lambda p: nearcopies.distance_counts(p, [[0, 1], list(range(64))])).reshape(2, 65)
+    assert pairs[0, 3:].sum() == 0 and pairs[0].sum() == pairs[1].sum() >= 3000 * (nearcopies.PARTNERS - 1)
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(200)] + [(500, 501), (7, 7)], "a bigint, b bigint")
     found = {r["node"]: r["component"] for r in connected_components(links).collect()}
