@@ -8,20 +8,15 @@ return the columns of the documents.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quiver.llm import decontamination, exactcopies, language, nearcopies, wordpieces
 from quiver.llm.texts import stored
 from quiver.sources.collections import read_table
 
-LEAST_CERTAIN = 0.5  # probability of a document's language
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drops documents without letters and those whose language is uncertain."""
-    network = language.fit_languages(docs)
-    found = language.predict_languages(docs, network, tuple(docs.columns))
-    return found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_CERTAIN)).select("row.*")
+    """Drops documents without letters and those that no learnt language fits in any part."""
+    return language.drop_unknown_languages(docs, language.fit_languages(docs))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

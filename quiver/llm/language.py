@@ -28,6 +28,7 @@ FILTERS = 8  # of each width
 SAMPLE_TEXTS = 2000  # labelled texts for each language, about, that the network is trained on
 WINDOWS_PER_TEXT = 4
 UNKNOWN = "und"
+LEAST_CERTAIN = 0.5  # probability of a language that fits a window
 
 LETTER = re.compile(r"[^\W\d_]")
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -88,6 +89,11 @@ class ByteNetwork:
         named = [self.languages[b] if known else UNKNOWN for b, known in zip(best, has_letter)]
         return named, np.where(has_letter, mean[np.arange(len(texts)), best], 0.0)
 
+    def clearest(self, texts: list[bytes]) -> np.ndarray:
+        """For each text the largest probability that a language has in one of its windows."""
+        windows, counts = windows_of(texts)
+        return np.maximum.reduceat(self.probabilities(windows).max(axis=1), np.cumsum(counts) - counts)
+
 
 def softmax(x: np.ndarray) -> np.ndarray:
     e = np.exp(x - x.max(axis=1, keepdims=True))
@@ -191,3 +197,23 @@ def predict_languages(docs: DataFrame, network: ByteNetwork | None, keep=("doc_i
         return work
 
     return map_texts(docs, start, "lang_pred string, score double", keep, text)
+
+
+def drop_unknown_languages(docs: DataFrame, network: ByteNetwork | None, text: str = "text") -> DataFrame:
+    """The documents with letters in which a learnt language fits some window, with their columns.
+
+    A language fits a window when its probability there is ``LEAST_CERTAIN`` or
+    more, so that long texts in several languages stay.  Without a network there
+    is nothing to compare with, and all documents with letters stay.
+    """
+
+    def start():
+        def work(texts):
+            known = np.array([bool(LETTER.search(t.decode())) for t in texts], bool)
+            if network:
+                known &= network.clearest(texts) >= LEAST_CERTAIN
+            return (pa.array(known),)
+
+        return work
+
+    return map_texts(docs, start, "known boolean", tuple(docs.columns), text).where("known").select("row.*")

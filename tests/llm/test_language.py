@@ -1,6 +1,6 @@
 import numpy as np
 
-from quiver.llm.language import WINDOW, fit_languages, predict_languages, windows_of
+from quiver.llm.language import WINDOW, drop_unknown_languages, fit_languages, predict_languages, windows_of
 from quiver.llm.queries import document_languages
 from quiver.sources.collections import read_table
 from tests.llm.rows import ODD, by_id, documents
@@ -27,3 +27,14 @@ def test_odd_rows(spark):
 def test_windows_cover_whole_texts():
     windows, counts = windows_of([b"", b"A" * WINDOW, b"b" * (WINDOW + 1)])
     assert counts.tolist() == [1, 1, 2] and np.count_nonzero(windows) == 2 * WINDOW + 1
+
+
+def test_clean_documents_stay_in_several_languages_or_without_labels(spark):
+    parts = {"en": "the cat and the dog ", "de": "der hund und die katze ", "fr": "le chat et le chien "}
+    rows = [(part * 20, lang) for lang, part in parts.items()] * 40
+    docs = documents(spark, ["".join(part * 60 for part in parts.values()), "12 34 ...", None, "the cat"])
+    network = fit_languages(spark.createDataFrame(rows, "text string, lang string"))
+    assert by_id(predict_languages(docs, network).select("row.doc_id", "score"))[0]["score"] < 0.5
+    for known in (network, None):
+        kept = drop_unknown_languages(docs, known)
+        assert kept.columns == docs.columns and sorted(by_id(kept)) == [0, 3]
