@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from quiver.llm.texts import join_by_key, stored
+from quiver.llm.texts import drop_copies, join_by_key, stored
 from quiver.runtime import ship_package
 
 FINGERPRINT_BITS = 40
@@ -153,6 +153,5 @@ def exact_copies(docs: DataFrame, text: str = "text", key: str = "doc_id") -> Da
 
 
 def drop_exact_copies(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """The documents that :func:`exact_copies` keeps, with their columns; rows that share an id are one document."""
-    dropped = exact_copies(docs, text, key).where(F.col("doc_id") != F.col("keep_id")).select(F.col("doc_id").alias(key))
-    return docs.join(dropped, key, "left_anti").select(*docs.columns)
+    """The rows that :func:`exact_copies` keeps, with their columns: one of each group, whatever their ids."""
+    return drop_copies(docs, text, key, lambda rows: exact_copies(rows, key="place").where(~F.col("kept")).select(F.col("doc_id").alias("place")))

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quiver.llm.components import connected_components
-from quiver.llm.texts import join_by_key, map_texts, stored
+from quiver.llm.texts import drop_copies, join_by_key, map_texts, stored
 from quiver.runtime import ship_package
 
 SHINGLE = 4
@@ -238,6 +238,9 @@ def near_copies(docs: DataFrame, text: str = "text", key: str = "doc_id", shingl
 
 
 def drop_near_copies(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """The documents without those that have a near copy with a smaller id; rows that share an id are one document."""
-    copies = near_copies(docs, text, key).where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias(key))
-    return docs.join(copies, key, "left_anti").select(*docs.columns)
+    """One row of each group of near copies, with its columns: that of the smallest id, whatever ids the others have."""
+
+    def copies(rows):
+        return near_copies(rows, key="place").where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("place"))
+
+    return drop_copies(docs, text, key, copies)

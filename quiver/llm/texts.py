@@ -57,6 +57,20 @@ def carried(columns: Iterable[str]):
     return F.struct(*[F.col(f"`{c}`").alias(c) for c in columns])
 
 
+def drop_copies(docs: DataFrame, text: str, key: str, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of ``docs`` without those whose ``place`` is in the table that ``find`` returns.
+
+    ``find`` gets a table of ``text`` and ``place``.  A place belongs to one row
+    only, even if rows share an id or have none.  Places are ordered by the id
+    in ``key``, those without an id last.
+    """
+    place = F.struct(F.col(f"`{key}`").isNull().alias("unnamed"), F.col(f"`{key}`").alias("id"), F.monotonically_increasing_id().alias("number"))
+    # stored, as rows could get other numbers when they are read again
+    rows = stored(docs.select(carried(docs.columns).alias("row"), place.alias("place")), "numbered")
+    dropped = find(rows.select(F.col(f"row.`{text}`").alias("text"), "place")).select(F.col("place.number").alias("number"))
+    return rows.withColumn("number", F.col("place.number")).join(dropped, "number", "left_anti").select("row.*")
+
+
 def pieces(batch: pa.RecordBatch, limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """Slices of a batch whose texts (column ``text``) add up to ``limit`` bytes, or hold a single row."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False))

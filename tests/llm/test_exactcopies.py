@@ -2,8 +2,10 @@ import hashlib
 import re
 
 import numpy as np
+import pytest
 
 from quiver.llm.exactcopies import drop_exact_copies, exact_copies, golomb_decode, golomb_encode
+from quiver.llm.nearcopies import drop_near_copies
 from tests.llm.rows import ODD, by_id, documents, prose
 
 
@@ -37,3 +39,11 @@ def test_golomb_code_round_trip():
             assert (golomb_decode(len(values), *golomb_encode(values, bits)) == values).all()
     dense = np.unique(rng.integers(0, 1 << 33, 100_000))
     assert sum(map(len, golomb_encode(dense, 33)[1:])) < 2.5 * len(dense)
+
+
+@pytest.mark.parametrize("drop", [drop_exact_copies, drop_near_copies])
+def test_one_row_of_each_group_stays_whatever_the_ids(spark, drop):
+    a, b, c = (" ".join(f"{name}{i}" for i in range(40)) for name in "abc")
+    rows = [(1, a), (1, a), (2, a), (2, b), (None, b), (None, c), (None, c)]
+    kept = drop(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3))
+    assert sorted(map(tuple, kept.collect()), key=lambda r: r[1]) == [(1, a), (2, b), (None, c)]
