@@ -32,12 +32,13 @@ WINDOW = 20
 CANDIDATE = re.compile("(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{%d,}" % WINDOW)
 
 # Character classes, narrowest first, with the least entropy in bits of a window that counts as random.
+# About 99 % of random windows of each class reach it.
 CLASSES = (
     (frozenset("0123456789"), math.inf),  # plain numbers are no secrets
-    (frozenset("0123456789abcdefABCDEF"), 3.2),
+    (frozenset("0123456789abcdefABCDEF"), 2.9),
     (frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"), math.inf),  # words, not keys
-    (frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"), 3.8),
-    (frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"), 4.0),
+    (frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"), 3.6),
+    (frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"), 3.6),
 )
 
 # Public strings that look random.
@@ -54,28 +55,36 @@ ALLOWED = re.compile(
 _TERM = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 1)]
 
 
+# For each key character, the classes that it is not in.
+_OUTSIDE = {c: tuple(k for k, (members, _) in enumerate(CLASSES) if c not in members) for c in CLASSES[-1][0]}
+
+
 def random_windows(text: str, window: int = WINDOW) -> tuple[int, int] | None:
     """Start and end of the stretch covered by windows of high entropy, or None.
 
-    The threshold is that of the narrowest character class that holds the whole
-    string.  Entropy is log2(w) - sum(n log2 n) / w over the counts n in the
-    window, so that each step changes two terms of the sum.
+    The threshold of a window is that of the narrowest character class that
+    holds it, whatever stands around it.  Entropy is log2(w) - sum(n log2 n) / w
+    over the counts n in the window, so that each step changes two terms of the
+    sum.
     """
-    characters = set(text)
-    least = next((bits for members, bits in CLASSES if characters <= members), math.inf)
-    if least > math.log2(window) or len(text) < window:
+    if len(text) < window or not _OUTSIDE.keys() >= set(text):
         return None
-    most = (math.log2(window) - least) * window
-    counts = dict.fromkeys(characters, 0)
+    most = [(math.log2(window) - least) * window + 1e-9 for _, least in CLASSES]
+    loosest = max(most)
+    latest = [-1] * len(CLASSES)  # place of the last character outside each class
+    counts = dict.fromkeys(text, 0)
     total, first, last = 0.0, None, None
     for i, new in enumerate(text):
+        for k in _OUTSIDE[new]:
+            latest[k] = i
         n = counts[new]
         total += _TERM[n + 1] - _TERM[n]
         counts[new] = n + 1
         if i >= window - 1:
-            if total <= most + 1e-9:
-                first, last = i - window + 1 if first is None else first, i + 1
-            old = text[i - window + 1]
+            begin = i - window + 1
+            if total <= loosest and total <= next(m for m, place in zip(most, latest) if place < begin):
+                first, last = begin if first is None else first, i + 1
+            old = text[begin]
             n = counts[old]
             total += _TERM[n - 1] - _TERM[n]
             counts[old] = n - 1

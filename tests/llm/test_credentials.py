@@ -1,6 +1,9 @@
 """All credentials in these tests are made up."""
 
 import math
+import random
+import re
+import string
 from collections import Counter
 
 from hypothesis import given
@@ -28,18 +31,29 @@ def test_random_strings_are_found_and_public_ones_are_not():
     assert kinds("secret=9fQz7LpW2xRk8VbN4mTc1YhD")[0][1] == "assign" and len(kinds("secret=9fQz7LpW2xRk8VbN4mTc1YhD")) == 1
 
 
-@given(st.text(alphabet="abcXYZ019+/", min_size=0, max_size=80))
+def least_entropy(window):
+    """The least entropy that counts as random among strings of the same characters."""
+    if re.fullmatch("[0-9]+|[A-Za-z]+", window) and not re.fullmatch("[0-9A-Fa-f]+", window) or window.isdigit():
+        return math.inf
+    return 2.9 if re.fullmatch("[0-9A-Fa-f]+", window) else 3.6
+
+
+@given(st.text(alphabet="abcXYZ019+/", min_size=0, max_size=80) | st.text(alphabet="0123456789abcdefG_", max_size=80))
 def test_incremental_entropy_equals_that_of_each_window(text):
-    found = random_windows(text)
-    least = 3.8 if set(text).isdisjoint("+/") else 4.0
-    if not set(text) & set("YXZ+/") or not set(text) & set("019+/"):
-        return
     high = []
     for i in range(len(text) - WINDOW + 1):
-        counts = Counter(text[i : i + WINDOW]).values()
-        if -sum(n / WINDOW * math.log2(n / WINDOW) for n in counts) >= least - 1e-10:
+        window = text[i : i + WINDOW]
+        if -sum(n / WINDOW * math.log2(n / WINDOW) for n in Counter(window).values()) >= least_entropy(window) - 1e-10:
             high.append(i)
-    assert found == ((high[0], high[-1] + WINDOW) if high else None)
+    assert random_windows(text) == ((high[0], high[-1] + WINDOW) if high else None)
+
+
+def test_nearly_all_random_keys_are_found_whatever_stands_before_them():
+    rng = random.Random(0)
+    base64 = string.ascii_letters + string.digits + "+/"
+    for before, characters, length in [("", base64, 20), ("KEY_", "0123456789ABCDEF", 32), ("x", "0123456789ABCDEF", 32)]:
+        keys = ["".join(rng.choices(characters, k=length)) for _ in range(1000)]
+        assert sum(bool(find_secrets(before + key)) for key in keys) > 930
 
 
 def test_odd_rows(spark):
