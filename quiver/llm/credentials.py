@@ -5,14 +5,16 @@ form.  Besides them, every long run of key characters is a candidate.  A window
 slides over it and the Shannon entropy of the window's characters is kept by
 counts that change by one character in and one out per step.  The windows whose
 entropy is as high as random text of their character class (hex digits, letters
-and digits, base64) make up a span.  An allow list then suppresses strings that
-look random but are public, such as UUIDs and addresses.
+and digits, base64) make up a span.  Public parts, such as UUIDs, time stamps and
+words, are cut out beforehand, and an allow list suppresses spans that look
+random but are public.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -41,12 +43,23 @@ CLASSES = (
     (frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"), 3.6),
 )
 
-# Public strings that look random.
+# Public parts of a candidate.  What stands between them is searched by itself.
+PUBLIC = re.compile(
+    r"""
+    (?<![A-Za-z0-9+])
+    (?: [0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}    # UUID
+    | \d{4}-\d\d-\d\d([T_-]\d+(-\d+)*)?Z?                    # time stamp
+    | [A-Z]?[a-z]{3,}+ | [A-Z]{3,}+                           # word
+    )
+    (?![A-Za-z0-9+])
+    """,
+    re.VERBOSE,
+)
+
+# Spans of high entropy that are public all the same.
 ALLOWED = re.compile(
     r"""
-    [0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}        # UUID
-    | \d{4}-\d\d-\d\d[T_-].*                         # time stamp
-    | [a-z]++([_/=+-]++[a-z]++)*+\d*+                 # words joined by dashes or slashes
+    [a-z]++([_/=+-]++[a-z]++)*+\d*+                 # words joined by dashes or slashes
     | .*(example|sample|placeholder|xxxx|0123456789|abcdefgh).*
     """,
     re.VERBOSE | re.IGNORECASE,
@@ -91,6 +104,21 @@ def random_windows(text: str, window: int = WINDOW) -> tuple[int, int] | None:
     return None if first is None else (first, last)
 
 
+def random_spans(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of each stretch of high entropy between the public parts of the candidates."""
+    for m in CANDIDATE.finditer(text):
+        begin = m.start()
+        for stop, after in [*(p.span() for p in PUBLIC.finditer(text, *m.span())), (m.end(), m.end())]:
+            part = text[begin:stop]
+            if stop < m.end():
+                part = part.rstrip("_-")
+            if begin > m.start():  # what joins a word to a key is not part of the key
+                begin, part = begin + len(part) - len(part.lstrip("_=-")), part.lstrip("_=-")
+            if span := random_windows(part):
+                yield begin + span[0], begin + span[1]
+            begin = after
+
+
 def find_secrets(text: str) -> list[tuple[int, int, str]]:
     """(start, end, kind) of each secret, in code points, by start and then kind.
 
@@ -102,10 +130,8 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
     found += [(m.start(), m.end(), "hex") for m in HEX.finditer(text)]
     found.sort()
     reach, k, free = 0, 0, []
-    for m in CANDIDATE.finditer(text):
-        span = random_windows(m[0])
-        if span and not ALLOWED.fullmatch(m[0]):
-            start, end = m.start() + span[0], m.start() + span[1]
+    for start, end in random_spans(text):
+        if not ALLOWED.fullmatch(text, start, end):
             while k < len(found) and found[k][0] < end:
                 reach, k = max(reach, found[k][1]), k + 1
             if reach <= start:

@@ -38,6 +38,13 @@ def least_entropy(window):
     return 2.9 if re.fullmatch("[0-9A-Fa-f]+", window) else 3.6
 
 
+def test_public_parts_hide_no_key_beside_them():
+    key = "9fQz7LpW2xRk8VbN4mTc1YhD"
+    for before in ("sample_key=", "2026-01-01_", "2026-01-01T12-30-00Z-", "Example-", "id-123e4567-e89b-12d3-a456-426614174000-"):
+        assert kinds(before + key) == kinds(key + "_sample")[:1] == [(key, "entropy")]
+    assert kinds("9fQz7LpW2xRkEXAMPLE8VbN4mTc1YhD 2026-01-01_12-30-00-000000 at/2026-01-01/123e4567-e89b-12d3-a456-426614174000") == []
+
+
 @given(st.text(alphabet="abcXYZ019+/", min_size=0, max_size=80) | st.text(alphabet="0123456789abcdefG_", max_size=80))
 def test_incremental_entropy_equals_that_of_each_window(text):
     high = []
