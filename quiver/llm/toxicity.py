@@ -14,6 +14,7 @@ abuse.  A logistic model weighs the two sums.
 from __future__ import annotations
 
 import re
+import unicodedata
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -21,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quiver.llm.texts import map_texts, stored, words_of
+from quiver.llm.texts import map_texts, stored
 
 FIT_TEXTS = 10_000  # labelled texts of each class, about, that the model is fitted on
 MOST_TERMS = 3000
@@ -32,18 +33,22 @@ FUZZY_LENGTH = 5  # shorter terms must match exactly
 WINDOW = 12  # words before and after a hit
 STATES = 200_000  # the automaton's table starts anew beyond this
 
-MARKS = "«»“”„‘’‚…–—¡¿·•"
 OPENING, CLOSING = '"“„«»', '"”“»«'
 REPORT = frozenset(
     "said says say wrote writes called calls quote quoted quotes word term phrase "
     "sagte sagt schrieb nannte zitat wort dit écrit appelé citation mot dijo dice escribió llamó cita palabra".split()
 )
-TOKEN = re.compile(r'["“”„«»]|\w+')
+ACCENTS = "".join(c for c in map(chr, range(0x300, 0x20000)) if unicodedata.category(c)[0] == "M")
+TOKEN = re.compile(rf'["“”„«»]|[\w{ACCENTS}]+')
+
+
+def tokens_of(text: bytes) -> list[str]:
+    """Lower-cased words and quotation marks in order; combining accents belong to words, underscores do not."""
+    return TOKEN.findall(unicodedata.normalize("NFC", text.decode().lower()).replace("_", " "))
 
 
 def distinct_words(text: bytes) -> set[str]:
-    """Lower-cased words without typographic marks around them."""
-    return {w.decode(errors="replace").strip(MARKS) for w in set(words_of(text.decode().lower().encode()))} - {""}
+    return set(tokens_of(text)).difference(OPENING, CLOSING)
 
 
 class FuzzyLexicon:
@@ -127,10 +132,10 @@ class TextScorer:
 
     def features(self, text: bytes) -> list[float]:
         """Sums over the hits: abuse, quotation, abuse among misspelt terms, and abuse per word; then 1."""
-        hits = {w: found for w in distinct_words(text) if (found := self.lexicon.find(w))}
+        tokens = tokens_of(text)
+        hits = {w: found for w in set(tokens) if (found := self.lexicon.find(w))}
         if not hits:
             return [0.0, 0.0, 0.0, 0.0, 1.0]
-        tokens = TOKEN.findall(text.decode().lower())
         abuse = quoted = misspelt = 0.0
         for i, token in enumerate(tokens):
             if token in hits:

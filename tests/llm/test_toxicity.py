@@ -1,10 +1,11 @@
 """The insults in these tests are made up or mild, and serve only the tests."""
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from quiver.llm.queries import toxicity_scores
-from quiver.llm.toxicity import FUZZY_LENGTH, FuzzyLexicon, TextScorer, ToxicityModel, fit_toxicity, score_toxicity
+from quiver.llm.toxicity import FUZZY_LENGTH, FuzzyLexicon, TextScorer, ToxicityModel, distinct_words, fit_toxicity, score_toxicity
 from quiver.sources.collections import read_table
 from tests.llm.rows import ODD, documents, prose
 
@@ -36,6 +37,17 @@ def test_quotation_counts_apart():
     assert scorer.features(b"nothing here")[:4] == [0, 0, 0, 0]
 
 
+@pytest.mark.parametrize("text", ["_blarg_", "l’blarg", "so–blarg—then", "blarg…", "cafe\u0301 blarg", "__you_blarg__"])
+def test_hits_count_whatever_marks_join_them(text):
+    assert TextScorer(ToxicityModel(TERMS)).features(text.encode())[0] > 0
+
+
+def test_accents_are_part_of_words():
+    scorer = TextScorer(ToxicityModel({"crétin": 3.0}))
+    assert scorer.features("un cre\u0301tin".encode()) == scorer.features("un crétin".encode()) != [0, 0, 0, 0, 1]
+    assert distinct_words("“हिन्दी” l’été".encode()) == {"हिन्दी", "l", "été"}
+
+
 def test_held_out_accuracy(spark, tables):
     labels = {r["doc_id"]: r["toxic"] for r in read_table(spark, tables.replace("sf0.01", "sf0.1"), "labels").collect()}
     held = [r for r in toxicity_scores(spark, tables.replace("sf0.01", "sf0.1")).collect() if r["held_out"] and labels.get(r["doc_id"]) is not None]
