@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 # label, keyword, and the license's names as regular expressions over lower-case words.
 LICENSES = (
-    ("agpl", "affero", "gnu affero general public license|affero general public license|gnu agpl"),
+    ("agpl", "affero", "gnu affero general public license|affero general public license"),
+    ("agpl", "agpl", "gnu agpl"),
     ("lgpl", "lesser", "gnu lesser general public license|lesser general public license"),
     ("lgpl", "library general", "gnu library general public license"),
     ("lgpl", "lgpl", "gnu lgpl|lgpl(?: v?[23](?: [01])?)?"),
@@ -66,7 +67,7 @@ LICENSES = (
     ("cc-by-nd", "by nd", "cc by nd(?: [1-4] [05])?"),
     ("cc-by-sa", "by sa", "cc by sa(?: [1-4] [05])?"),
     ("cc-by", "cc by", "cc by(?: [1-4] [05])?"),
-    ("cc-by-nc-nd", "noderiv", "creative commons attribution non ?commercial no ?deriv(?:ative)?s(?: [1-4] [05])?(?: international)?"),
+    ("cc-by-nc-nd", "deriv", "creative commons attribution non ?commercial no ?deriv(?:ative)?s(?: [1-4] [05])?(?: international)?"),
     ("cc-by-nc-sa", "alike", "creative commons attribution non ?commercial share ?alike(?: [1-4] [05])?(?: international)?"),
     ("cc-by-nc", "creative commons", "creative commons attribution non ?commercial(?: [1-4] [05])?(?: international)?"),
     ("cc-by-sa", "alike", "creative commons attribution share ?alike(?: [1-4] [05])?(?: international)?"),

@@ -2,7 +2,7 @@ import re
 
 import pytest
 
-from quiver.llm.licenses import scan_licenses, signature_rules
+from quiver.llm.licenses import GATES, LICENSES, SENTENCES, scan_licenses, signature_rules
 from quiver.llm.queries import LICENSE_PHRASES
 from tests.llm.rows import ODD, by_id, documents, prose
 
@@ -47,6 +47,8 @@ def test_phrases_are_found_at_every_place(spark):
         ("under the GNU Lesser General Public License v3", {"lgpl"}),  # not the shorter name within
         ("licensed under CC BY-NC-SA 4.0", {"cc-by-nc-sa"}),
         ("licensed under CC BY 4.0 or the Mozilla Public License", {"cc-by", "mpl"}),
+        ("GNU AGPL", {"agpl"}),
+        ("Creative Commons Attribution-NonCommercial-No Derivatives", {"cc-by-nc-nd"}),
         ("no permission", set()),
     ],
 )
@@ -62,6 +64,25 @@ def test_repeated_rows_and_empty_tables(spark):
     assert scan_licenses(docs.limit(0), LICENSE_PHRASES).count() == 0
 
 
+def examples(expression):
+    """Texts that the expression matches, with each of its alternatives; one character stands for each character set."""
+    if "(?:" not in expression:
+        plain = re.sub(r"\[(.)[^]]*\]", r"\1", expression)
+        texts = {plain.replace("?", ""), re.sub(r".\?", "", plain)}
+        return texts if "|" not in plain else set().union(*map(examples, expression.split("|")))
+    group = re.search(r"\(\?:([^()]*)\)(\??)", expression)
+    inner, optional = group.groups()
+    options = inner.split("|") + [""] * bool(optional)
+    return set().union(*(examples(expression[: group.start()] + option + expression[group.end() :]) for option in options))
+
+
+def test_every_text_that_a_rule_matches_holds_its_keyword_and_a_gate():
+    for _, keyword, names in [*LICENSES, *SENTENCES]:
+        for text in examples(names):
+            assert re.fullmatch(names, text)
+            assert keyword in f" {text} " and any(gate in f" {text} " for gate in GATES), text
+
+
 def test_there_are_hundreds_of_rules_and_each_compiles():
     rules = signature_rules()
     assert len(rules) > 200
