@@ -1,8 +1,9 @@
 """License scans: ordered signature rules over whole texts, in Spark's own functions only.
 
 Each license has a few names.  Each name is sought in several forms, from the
-plain name to "licensed under the ...", which makes up the rules, and some
-licenses are also known by a sentence of their text.  A rule is tried only on
+plain name to "licensed under the ...", which sets its score.  Identifiers and
+short names have rules of their own, and so have sentences of license texts and
+notices.  A rule is tried only on
 texts that hold its keyword.  Of overlapping detections, one that lies within
 another is dropped; where two cover the same words, the rule of higher priority
 stays.
@@ -83,6 +84,62 @@ FORMS = (
     ("(?:{})", 0.6),
 )
 
+# Identifiers and short names, which are words of their own only after "SPDX-License-Identifier" or "licensed under".
+SHORT_NAMES = (
+    ("agpl", "agpl", "agpl(?: ?v?[13](?: 0)?)?"),
+    ("lgpl", "lgpl", "lgpl(?: ?v?[23](?: [01])?)?"),
+    ("gpl", " gpl", "gpl(?: ?v?[123](?: 0)?)?"),
+    ("gfdl", "gfdl", "gfdl(?: ?v?1(?: [123])?)?"),
+    ("apache", "apache", "apache(?: ?v?[12](?: [01])?)?"),
+    ("mit", " mit ", "mit(?: 0)?"),
+    ("bsd-2-clause", "bsd 2", "bsd 2 clause(?: patent)?"),
+    ("bsd-3-clause", "bsd 3", "bsd 3 clause(?: clear)?"),
+    ("bsd", "bsd", "0bsd|bsd 4 clause|bsd"),
+    ("isc", " isc ", "isc"),
+    ("mpl", " mpl", "mpl(?: ?v?[12](?: [01])?)?"),
+    ("epl", " epl", "epl(?: ?v?[12](?: 0)?)?"),
+    ("cddl", " cddl", "cddl(?: ?v?1(?: [01])?)?"),
+    ("eupl", " eupl", "eupl(?: ?v?1(?: [012])?)?"),
+    ("cpl", " cpl", "cpl(?: ?v?1(?: 0)?)?"),
+    ("artistic", " artistic ", "artistic [12] 0(?: perl)?"),
+    ("zlib", " zlib ", "zlib"),
+    ("boost", " bsl 1", "bsl 1 0"),
+    ("unlicense", "unlicense", "unlicense"),
+    ("wtfpl", " wtfpl ", "wtfpl"),
+    ("ofl", " ofl", "ofl(?: ?v?1(?: [01])?)?"),
+    ("psf", " 2 0 ", "psf 2 0|python 2 0"),
+    ("postgresql", " postgresql ", "postgresql"),
+    ("php", " php 3", "php 3 0|php 3 01"),
+    ("ruby", " ruby ", "ruby"),
+    ("openssl", " openssl ", "openssl"),
+    ("ms-pl", " ms pl ", "ms pl"),
+    ("ms-rl", " ms rl ", "ms rl"),
+    ("ncsa", " ncsa ", "ncsa"),
+    ("afl", " afl", "afl(?: ?v?[123](?: [012])?)?"),
+    ("osl", " osl", "osl(?: ?v?[123](?: [01])?)?"),
+    ("odbl", " odbl", "odbl(?: 1 0)?"),
+    ("odc-by", " odc by ", "odc by 1 0"),
+    ("pddl", " pddl", "pddl(?: 1 0)?"),
+)
+SHORT_FORMS = (
+    ("spdx license identifier (?:{})(?: only| or later)?", 1.0),
+    ("(?:licen[cs]ed|released|distributed|published|available) under (?:the |a )?(?:terms of (?:the )?)?(?:{})(?: only| or later)?", 0.95),
+)
+
+# Short names that tell a license by themselves once they have a version: label, keyword, expression.
+VERSIONED = (
+    ("agpl", "agpl", "agpl ?v?[13](?: 0)?"),
+    ("lgpl", "lgpl", "lgpl ?v?[23](?: [01])?"),
+    ("gpl", " gpl", "gpl ?v?[123](?: 0)?"),
+    ("gfdl", "gfdl", "gfdl ?v?1(?: [123])?"),
+    ("apache", "apache", "apachev?2(?: 0)?"),
+    ("mpl", " mpl", "mpl ?v?[12] [01]|mplv?[12]"),
+    ("cddl", " cddl", "cddl ?v?1(?: [01])?"),
+    ("eupl", " eupl", "eupl ?v?1(?: [012])?"),
+    ("mit", " or mit ", "(?:apache 2 0|gpl [23] 0 only|gpl [23] 0 or later|bsd [23] clause) or mit"),
+    ("apache", " or apache 2 0 ", "(?:mit|isc|bsd [23] clause) or apache 2 0"),
+)
+
 # Sentences of license texts: label, keyword, expression.
 SENTENCES = (
     ("mit", "permission is hereby", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
@@ -90,13 +147,28 @@ SENTENCES = (
     ("bsd", "redistribution", "redistribution and use in source and binary forms with or without modification are permitted"),
     ("apache", "unless required", "unless required by applicable law or agreed to in writing software distributed under the license"),
     ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
-    ("gpl", "free software", "this program is free software you can redistribute it and or modify it under the terms of"),
+    ("gpl", "free software", "free software you can redistribute it and or modify it under the terms of the gnu general public license"),
+    ("lgpl", "free software", "free software you can redistribute it and or modify it under the terms of the gnu (?:lesser|library) general public license"),
+    ("agpl", "free software", "free software you can redistribute it and or modify it under the terms of the gnu affero general public license"),
+    ("gfdl", "permission is granted", "permission is granted to copy distribute and or modify this document under the terms of the gnu free documentation license"),
+    ("bsd-3-clause", "endorse or promote", "may be used to endorse or promote products derived from this software without specific prior written permission"),
+    ("mpl", "source code form", "this source code form is subject to the terms of the mozilla public license"),
+    ("epl", "accompanying materials", "this program and the accompanying materials are made available under the terms of the eclipse public license"),
+    ("cddl", "contents of this file", "the contents of this file are subject to the terms of the common development and distribution license"),
+    ("zlib", "held liable", "in no event will the authors be held liable for any damages arising from the use of this software"),
+    ("boost", "permission is hereby", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation"),
+    ("postgresql", "written agreement", "for any purpose without fee and without a written agreement is hereby granted"),
+    ("wtfpl", "you just do what", "you just do what the fuck you want to"),
+    ("openssl", "openssl project", "this product includes software developed by the openssl project"),
+    ("php", "includes php", "this product includes php software"),
+    ("cc0", "neighboring rights", "waived all copyright and related or neighboring rights"),
     ("public-domain", "public domain", "(?:released into|dedicated to|placed in|in) the public domain"),
     ("all-rights-reserved", "all rights", "all rights reserved"),
 )
 
 # Whatever a rule matches holds one of these.
 GATES = ("licen", " cc", "gpl", "apache", "bsd", "creative commons", "permission", "redistribut", "public domain", "free software", "all rights")
+GATES += (" under ", " mpl", " gfdl", " cddl", " eupl", " or mit ", "held liable", "written agreement", "you just do what", "this product includes", "neighboring rights")
 
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -105,7 +177,9 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 def signature_rules() -> list[tuple[str, str, str, float]]:
     """(label, keyword, expression, score), highest priority first."""
     sentences = [(label, keyword, expression, 0.9) for label, keyword, expression in SENTENCES]
-    return sentences + [
+    versioned = [(label, keyword, expression, 0.8) for label, keyword, expression in VERSIONED]
+    short = [(label, keyword, form.format(names), score) for form, score in SHORT_FORMS for label, keyword, names in SHORT_NAMES]
+    return sentences + short + versioned + [
         (label, keyword, form.format(names), score) for form, score in FORMS for label, keyword, names in LICENSES
     ]
 

@@ -2,7 +2,7 @@ import re
 
 import pytest
 
-from quiver.llm.licenses import GATES, LICENSES, SENTENCES, scan_licenses, signature_rules
+from quiver.llm.licenses import GATES, LICENSES, SENTENCES, SHORT_NAMES, VERSIONED, scan_licenses, signature_rules
 from quiver.llm.queries import LICENSE_PHRASES
 from tests.llm.rows import ODD, by_id, documents, prose
 
@@ -77,12 +77,42 @@ def examples(expression):
 
 
 def test_every_text_that_a_rule_matches_holds_its_keyword_and_a_gate():
-    for _, keyword, names in [*LICENSES, *SENTENCES]:
+    for _, keyword, names in [*LICENSES, *SENTENCES, *VERSIONED]:
         for text in examples(names):
             assert re.fullmatch(names, text)
             assert keyword in f" {text} " and any(gate in f" {text} " for gate in GATES), text
 
 
+def test_every_short_name_holds_its_keyword():
+    for _, keyword, names in SHORT_NAMES:
+        assert all(re.fullmatch(names, text) and keyword in f" {text} " for text in examples(names))
+
+
+NOTICES = {
+    "SPDX-License-Identifier: MIT": "mit",
+    "SPDX-License-Identifier: GPL-2.0-or-later": "gpl",
+    "SPDX-License-Identifier: BSD-3-Clause": "bsd-3-clause",
+    "SPDX-License-Identifier: Apache-2.0 OR MIT": "apache,mit",
+    "SPDX-License-Identifier: ISC": "isc",
+    "MPL-2.0": "mpl",
+    "GPLv3": "gpl",
+    "LGPLv3": "lgpl",
+    "AGPL-3.0": "agpl",
+    "licensed under MIT": "mit",
+    "Released under MIT.": "mit",
+    "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License": "lgpl",
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License": "agpl",
+    "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "mpl",
+    "In no event will the authors be held liable for any damages arising from the use of this software.": "zlib",
+    "She works at MIT under Professor Lee, and the EPL match ended 2-0.": "",
+}
+
+
+def test_identifiers_short_names_and_notices(spark):
+    found = by_id(scan_licenses(documents(spark, list(NOTICES)), {}))
+    assert [",".join(sorted({d["label"] for d in found[i]["detections"]})) for i in range(len(NOTICES))] == list(NOTICES.values())
+
+
 def test_there_are_hundreds_of_rules_and_each_compiles():
     rules = signature_rules()
     assert len(rules) > 200
