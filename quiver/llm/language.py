@@ -151,11 +151,11 @@ def train(windows: np.ndarray, labels: np.ndarray, languages: list[str], epochs:
 def fit_languages(labelled: DataFrame, text: str = "text", label: str = "lang", texts: int = SAMPLE_TEXTS) -> ByteNetwork | None:
     """Train on about ``texts`` labelled texts of each language, chosen by a hash of the text.
 
-    Rows without text or label are passed over.  Without any labelled row there
+    Copies of a text count once.  Rows without text or label are passed over.  Without any labelled row there
     is nothing to learn, and the result is None.
     """
     known = labelled.select(F.col(f"`{text}`").alias("text"), F.col(f"`{label}`").alias("label")).dropna()
-    counts = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}  # a row for each language
+    counts = {r["label"]: r["count"] for r in known.groupBy("label").agg(F.countDistinct(F.xxhash64("text")).alias("count")).collect()}  # a row for each language
     if not counts:
         return None
     share = F.create_map(*chain.from_iterable((F.lit(k), F.lit(min(1.0, texts / n))) for k, n in counts.items()))
@@ -172,7 +172,7 @@ def fit_languages(labelled: DataFrame, text: str = "text", label: str = "lang",
 
         return work
 
-    rows = map_texts(known.where(drawn), start, "windows array<binary>", ("label",)).select("row.label", "windows").collect()
+    rows = map_texts(known.where(drawn).distinct(), start, "windows array<binary>", ("label",)).select("row.label", "windows").collect()
     languages = sorted(counts)
     pairs = sorted((w, languages.index(r["label"])) for r in rows for w in r["windows"])
     if not pairs:

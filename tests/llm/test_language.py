@@ -1,5 +1,6 @@
 import numpy as np
 
+from quiver.llm import language
 from quiver.llm.language import WINDOW, drop_unknown_languages, fit_languages, predict_languages, windows_of
 from quiver.llm.queries import document_languages
 from quiver.sources.collections import read_table
@@ -24,6 +25,12 @@ def test_odd_rows(spark):
     assert predict_languages(docs, fit_languages(docs.selectExpr("text", "row as lang"))).count() == len(ODD) + 1
 
 
+def test_copies_of_a_text_are_learnt_once(spark, monkeypatch):
+    monkeypatch.setattr(language, "train", lambda windows, labels, languages: len(windows))
+    rows = [("the cat", "en")] * 300 + [(f"the dog {i}", "en") for i in range(3)]
+    assert fit_languages(spark.createDataFrame(rows, "text string, lang string"), texts=5) == 4
+
+
 def test_windows_cover_whole_texts():
     windows, counts = windows_of([b"", b"A" * WINDOW, b"b" * (WINDOW + 1)])
     assert counts.tolist() == [1, 1, 2] and np.count_nonzero(windows) == 2 * WINDOW + 1
@@ -31,7 +38,7 @@ def test_windows_cover_whole_texts():
 
 def test_clean_documents_stay_in_several_languages_or_without_labels(spark):
     parts = {"en": "the cat and the dog ", "de": "der hund und die katze ", "fr": "le chat et le chien "}
-    rows = [(part * 20, lang) for lang, part in parts.items()] * 40
+    rows = [(part * 20 + str(i), lang) for lang, part in parts.items() for i in range(40)]
     docs = documents(spark, ["".join(part * 60 for part in parts.values()), "12 34 ...", None, "the cat"])
     network = fit_languages(spark.createDataFrame(rows, "text string, lang string"))
     assert by_id(predict_languages(docs, network).select("row.doc_id", "score"))[0]["score"] < 0.5
