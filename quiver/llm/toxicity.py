@@ -39,7 +39,8 @@ REPORT = frozenset(
     "sagte sagt schrieb nannte zitat wort dit écrit appelé citation mot dijo dice escribió llamó cita palabra".split()
 )
 ACCENTS = "".join(c for c in map(chr, range(0x300, 0x20000)) if unicodedata.category(c)[0] == "M")
-TOKEN = re.compile(rf'["“”„«»]|[\w{ACCENTS}]+')
+# most words end before an ASCII character, which needs no search among the accents
+TOKEN = re.compile(rf'["“”„«»]|\w+(?:(?=[^\x00-\u02ff])[{ACCENTS}]+\w*)*')
 
 
 def tokens_of(text: bytes) -> list[str]:
