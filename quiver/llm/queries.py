@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quiver.llm import credentials, decontamination, exactcopies, language, licenses, nearcopies, toxicity, urlfilter, warc, wordpieces
+from quiver.llm import credentials, decontamination, exactcopies, language, licenses, nearcopies, tokenfiles, toxicity, urlfilter, warc, wordpieces
 from quiver.sources.collections import read_table
 
 LICENSE_PHRASES = {
@@ -25,6 +25,8 @@ URL_RULES = [
 
 TOXIC_FROM = 0.7
 
+END_ID = 2  # follows every document in token files
+
 
 def _remainder(key: str, of: int) -> Column:
     """Folds for held-out rows: the CRC-32 of the id's decimal digits, modulo ``of``."""
@@ -133,6 +135,13 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def token_files(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's place, size and checksum, read back from the files of all documents' token ids."""
+    docs = read_table(spark, tables, "documents")
+    files = tokenfiles.write_token_files(docs, tokenfiles.token_folder(spark), tokenfiles.tokenizer_path(), END_ID)
+    return tokenfiles.read_token_files(files, ids=False).select(F.col("key").alias("doc_id"), "start", "n_tokens", "ids_crc32")
+
+
 # Reference SQL (DuckDB, tables as views under their names) stating what a query returns.
 
 URL_VERDICTS_SQL = r"""
