@@ -1,7 +1,7 @@
 """Writes to a collection: validate, insert, delete.
 
 Tables are plain Parquet.  A version of a collection is a list of locations
-read together: appends add a location holding only the new rows (the existing
+read together (``quiver.sources.versions``): appends add a location holding only the new rows (the existing
 files are never copied or rewritten), while deletes write the survivors to a
 new location (plain Parquet has no in-place delete).  The location being read
 is never overwritten.
@@ -9,30 +9,16 @@ is never overwritten.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quiver.functions import vectors as V
 from quiver.operators.ranking import dense_row_number
 from quiver.sources.collections import VectorField, path_exists, with_vector_metadata
-
-
-@dataclass(frozen=True)
-class Version:
-    """One version of a collection: the Parquet locations that together hold its rows."""
-
-    paths: tuple[str, ...]
-    columns: tuple[str, ...] = field(default=())
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        df = spark.read.option("mergeSchema", "true").parquet(*self.paths)
-        return df.select(*self.columns) if self.columns else df
-
-    def appended(self, path: str) -> Version:
-        return Version(self.paths + (path,), self.columns)
+from quiver.sources.versions import Version
 
 
 class MissingIdsError(LookupError):
@@ -176,25 +162,36 @@ def insert_sequential(
     target_columns: list[str],
     out_path: str,
     *,
-    mark: int,
-    base: Version | None = None,
+    base: Version,
     keys: tuple[str, ...] = ("batch_id", "seq"),
     order: tuple[str, ...] = ("received_at", "batch_id", "seq"),
 ) -> InsertResult:
-    """Validate, collapse repeats, number from ``mark`` + 1 and write the new rows.
+    """Validate, collapse repeats, number after the id mark of ``base`` and write the new rows.
 
-    Only the new rows are written: their target columns to ``out_path``, and
-    which delivery got which id to ``{out_path}-keys``.  Returns the written rows
-    with the insert keys, the quarantined records and, when ``base`` is given,
+    Returns the written rows with the insert keys, the quarantined records and
     the version that holds the rows of ``base`` and the new ones.
     """
     unique = one_per_key(records, list(keys))
     good, bad = split_quarantine(unique, fields)
-    numbered = number_after(good, mark, list(order))
-    cols = [c for c in target_columns if c != "id"]
-    written = write_version(numbered.select("id", *cols), out_path, fields)
-    numbers = write_version(numbered.select("id", *keys), f"{out_path}-keys")
-    return InsertResult(written.join(numbers, "id"), bad.select(*keys, "message"), base and base.appended(out_path))
+    version, numbers = append_numbered(good, fields, target_columns, out_path, base=base, order=list(order), keys=list(keys))
+    written = records.sparkSession.read.parquet(out_path)
+    return InsertResult(written.join(numbers, "id"), bad.select(*keys, "message"), version)
+
+
+def append_numbered(
+    rows: DataFrame, fields: list[VectorField], target_columns: list[str], out_path: str, *, base: Version, order: list[str], keys: list[str]
+) -> tuple[Version, DataFrame]:
+    """Append ``rows`` to ``base`` with ids after its mark, without gaps, in ``order`` (a total order).
+
+    Only the new rows are written: their target columns to ``out_path``, and the
+    map from ``keys`` to the new ids to ``{out_path}-keys``.  Returns the version
+    that holds old and new rows, and the map.
+    """
+    mark = base.id_mark(rows.sparkSession)
+    numbered = number_after(rows, mark, order)
+    write_version(numbered.select("id", *[c for c in target_columns if c != "id"]), out_path, fields)
+    numbers = write_version(numbered.select(*keys, "id"), f"{out_path}-keys")
+    return base.appended(out_path, mark=mark + numbers.count()), numbers
 
 
 def insert_uuid(

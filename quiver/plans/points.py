@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quiver.operators import compare as CMP
 from quiver.operators import points as PT
 from quiver.operators import writes as W
+from quiver.plans.writes import products_version
 from quiver.sources.collections import (
     PAYLOAD_FIELDS,
     PRODUCT_COLUMNS,
@@ -16,6 +17,7 @@ from quiver.sources.collections import (
     product_fields,
     read_table,
 )
+from quiver.sources.versions import Version, publish
 
 PAYLOAD_TYPES = {c: PRODUCT_SCHEMA[c].dataType for c in PAYLOAD_FIELDS}
 VECTOR_TYPES = {"text_vec": PRODUCT_SCHEMA["text_vec"].dataType, "shape_vec": PRODUCT_SCHEMA["shape_vec"].dataType}
@@ -89,18 +91,41 @@ def points_roundtrip_check(spark: SparkSession, tables: str) -> DataFrame:
     return joined.select(F.col("o.id").alias("id"), F.coalesce(eq, F.lit(False)).alias("equal"))
 
 
-def points_import_append(spark: SparkSession, tables: str) -> DataFrame:
-    """Append imported named points to products under new sequential ids; returns point_id -> id."""
-    products = _products(spark, tables)
-    fields = _fields(spark, tables)
+def points_import_append(spark: SparkSession, tables: str, collection: str | None = None) -> DataFrame:
+    """Append imported named points to products under new sequential ids; returns point_id -> id.
+
+    Old and new rows become the current version of ``collection``.
+    """
     rows, quarantine = _import_named(spark, tables)
     quarantine.write.parquet(fresh_path(spark, "import-quarantine"))
-    numbered = W.number_after(rows.withColumnRenamed("id", "point_id"), W.next_id_base(products), ["point_id"])
-    path = fresh_path(spark, "products-append")
-    W.write_version(
-        numbered.withColumn("created_at", F.lit(None).cast("timestamp")).select(*PRODUCT_COLUMNS), path, fields
+    return _append_points(spark, tables, rows.withColumnRenamed("id", "point_id"), ["point_id"], collection)[1]
+
+
+def consolidate_stores(spark: SparkSession, tables: str, collection: str | None = None) -> DataFrame:
+    """Move the exports of two vector stores into products and read the collection back.
+
+    The points follow the highest product id, named points first, each export in
+    the order of its point ids; ``{files}-keys`` beside the new files maps export
+    and point id to the new id.  Old and new rows become the current version of
+    ``collection``, from which the next insert goes on.
+    """
+    field = product_fields(spark, tables)["text_vec"]
+    named, bad_named = _import_named(spark, tables)
+    single, bad_single = PT.import_single(read_table(spark, tables, "single_points"), field, PAYLOAD_TYPES, VECTOR_TYPES["text_vec"])
+    tag = lambda named_rows, single_rows: named_rows.withColumn("export", F.lit("named_points")).unionByName(
+        single_rows.withColumn("export", F.lit("single_points")), allowMissingColumns=True
+    )
+    tag(bad_named, bad_single).write.parquet(fresh_path(spark, "import-quarantine"))
+    rows = tag(named, single).withColumnRenamed("id", "point_id")
+    return _append_points(spark, tables, rows, ["export", "point_id"], collection)[0].read(spark)
+
+
+def _append_points(spark: SparkSession, tables: str, rows: DataFrame, keys: list[str], collection: str | None) -> tuple[Version, DataFrame]:
+    version, numbers = W.append_numbered(
+        rows.withColumn("created_at", F.lit(None).cast("timestamp")), _fields(spark, tables), list(PRODUCT_COLUMNS),
+        fresh_path(spark, "products-append"), base=products_version(tables), order=keys, keys=keys,
     )
-    return W.write_version(numbered.select("point_id", "id"), f"{path}-keys")
+    return publish(spark, version, collection or fresh_path(spark, "products-versions")), numbers
 
 
 def records_allclose(spark: SparkSession, tables: str, other: DataFrame | None = None) -> DataFrame:
@@ -176,6 +201,17 @@ good AS (
 SELECT point_id, (SELECT max(id) FROM products) + row_number() OVER (ORDER BY point_id) AS id FROM good
 """
 
+CONSOLIDATE_STORES_SQL = f"""
+WITH points AS (
+  SELECT 1 AS export, * FROM ({IMPORT_NAMED_POINTS_SQL})
+  UNION ALL BY NAME SELECT 2 AS export, * FROM ({IMPORT_SINGLE_POINTS_SQL}))
+SELECT * FROM products
+UNION ALL BY NAME
+SELECT coalesce((SELECT max(id) FROM products), 0) + row_number() OVER (ORDER BY export, id) AS id,
+       name, brand, category, price, stock, rating, NULL AS created_at, text_vec, shape_vec
+FROM points
+"""
+
 RECORDS_ALLCLOSE_SQL = """
 SELECT id,
        CASE WHEN (price IS NOT NULL AND isnan(price)) OR (rating IS NOT NULL AND isnan(rating))

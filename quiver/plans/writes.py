@@ -13,6 +13,7 @@ from quiver.operators import filters as P
 from quiver.operators import writes as W
 from quiver.sources import snapshots as S
 from quiver.sources.collections import PRODUCT_COLUMNS, fresh_path, product_fields, read_table, table_path
+from quiver.sources.versions import Version, publish, published
 
 
 def _products(spark: SparkSession, tables: str) -> DataFrame:
@@ -89,16 +90,16 @@ def bulk_insert_sequential(spark: SparkSession, tables: str, out_path: str | Non
     return res.inserted.select("id", "batch_id", "seq", "name", "category", "price")
 
 
-def products_version(tables: str) -> W.Version:
+def products_version(tables: str) -> Version:
     """The stored products as a version that inserts can be added to."""
-    return W.Version((table_path(tables, "products"),), PRODUCT_COLUMNS)
+    return Version((table_path(tables, "products"),), PRODUCT_COLUMNS)
 
 
-def append_inserts(spark: SparkSession, tables: str, version: W.Version, out_path: str | None = None) -> W.InsertResult:
+def append_inserts(spark: SparkSession, tables: str, version: Version, out_path: str | None = None) -> W.InsertResult:
     """Add product_inserts to any version of products; the result's ``version`` reads old and new rows."""
     res = W.insert_sequential(
         read_table(spark, tables, "product_inserts"), _fields(spark, tables), list(PRODUCT_COLUMNS),
-        out_path or fresh_path(spark, "products-append"), mark=W.next_id_base(version.read(spark)), base=version,
+        out_path or fresh_path(spark, "products-append"), base=version,
     )
     res.quarantine.write.parquet(fresh_path(spark, "insert-quarantine"))
     return res
@@ -121,28 +122,25 @@ def snapshot_save(spark: SparkSession, tables: str, path: str | None = None) ->
     )
 
 
-def snapshot_load(spark: SparkSession, tables: str, path: str | None = None) -> DataFrame:
-    """Load a snapshot (by default one just saved from products) and return its rows."""
+def snapshot_load(spark: SparkSession, tables: str, path: str | None = None, collection: str | None = None) -> DataFrame:
+    """Load a snapshot (by default one just saved from products) as the current version of ``collection``."""
     if path is None:
         path = fresh_path(spark, "snapshot")
         S.save_snapshot(_products(spark, tables), "products", _fields(spark, tables), path)
-    return S.load_snapshot(spark, path).rows
+    collection = collection or fresh_path(spark, "products-versions")
+    S.restore_snapshot(spark, path, collection)
+    return published(spark, collection).read(spark)
 
 
 def snapshot_resume_insert(spark: SparkSession, tables: str) -> DataFrame:
     """Delete, save, load, then insert: new ids continue from the stored mark, never reusing one."""
     products = _products(spark, tables)
-    fields = _fields(spark, tables)
-    mark = W.next_id_base(products)
     survivors = W.delete_ids(products, read_table(spark, tables, "product_deletes"), "product_id")
-    snap = fresh_path(spark, "snapshot")
-    S.save_snapshot(survivors, "products", fields, snap, mark=mark)
-    loaded = S.load_snapshot(spark, snap)
-    res = W.insert_sequential(
-        read_table(spark, tables, "product_inserts"), loaded.fields, list(PRODUCT_COLUMNS),
-        fresh_path(spark, "products-append"), mark=loaded.mark, base=W.Version((f"{snap}/rows",), PRODUCT_COLUMNS),
-    )
-    res.quarantine.write.parquet(fresh_path(spark, "insert-quarantine"))
+    snap, collection = fresh_path(spark, "snapshot"), fresh_path(spark, "products-versions")
+    S.save_snapshot(survivors, "products", _fields(spark, tables), snap, mark=W.next_id_base(products))
+    S.restore_snapshot(spark, snap, collection)
+    res = append_inserts(spark, tables, published(spark, collection))
+    publish(spark, res.version, collection)
     return res.inserted.select("batch_id", "seq", "id")
 
 

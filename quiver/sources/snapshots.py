@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quiver.sources.collections import VectorField, path_exists, with_vector_metadata
+from quiver.sources.versions import Version, publish
 
 META_SCHEMA = (
     "collection string, mark long, row_count long, max_id long, "
@@ -33,6 +34,7 @@ class Snapshot:
     fields: list[VectorField]
     mark: int
     row_count: int
+    version: Version
 
 
 def save_snapshot(
@@ -70,4 +72,12 @@ def load_snapshot(spark: SparkSession, path: str) -> Snapshot:
     meta = spark.read.schema(META_SCHEMA).json(f"{path}/meta").first()
     fields = [VectorField(f["name"], int(f["dim"]), f["metric"]) for f in meta["fields"]]
     rows = with_vector_metadata(spark.read.parquet(f"{path}/rows"), fields)
-    return Snapshot(meta["collection"], rows, fields, int(meta["mark"]), int(meta["row_count"]))
+    version = Version((f"{path}/rows",), tuple(rows.columns), int(meta["mark"]))
+    return Snapshot(meta["collection"], rows, fields, version.mark, int(meta["row_count"]), version)
+
+
+def restore_snapshot(spark: SparkSession, path: str, collection: str) -> Snapshot:
+    """Load a snapshot and make it the current version of the collection at that folder, id mark included."""
+    snapshot = load_snapshot(spark, path)
+    publish(spark, snapshot.version, collection)
+    return snapshot

@@ -26,7 +26,8 @@ from pyspark.sql.streaming import StreamingQuery
 from quiver.operators import writes as W
 from quiver.operators.requests import answer_requests
 from quiver.sources.collections import VectorField
-from quiver.streaming.epochs import committed, read_epochs, write_epoch
+from quiver.sources.versions import Version
+from quiver.streaming.epochs import committed, complete_attempts, read_epochs, write_epoch
 
 INSERT_LOG = "inserted"
 MARKS = "marks"
@@ -137,6 +138,16 @@ def inserted_records(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return read_epochs(spark, paths.table(INSERT_LOG), "id long").drop("epoch")
 
 
+def grown_version(spark: SparkSession, base: Version, paths: StreamPaths) -> Version:
+    """``base`` with everything that the insert stream has appended so far, and the id mark that it has reached."""
+    marks = complete_attempts(spark, paths.table(MARKS))  # written after a micro-batch's rows
+    if not marks:
+        return base
+    rows = complete_attempts(spark, paths.table(INSERT_LOG))
+    top = read_epochs(spark, paths.table(MARKS), "mark long").agg(F.max("mark")).first()[0]
+    return base.appended(*(rows[epoch] for epoch in sorted(marks)), mark=int(top))
+
+
 # ---------------------------------------------------------------------------
 # Deletes
 

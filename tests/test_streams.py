@@ -7,6 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from quiver.sources.collections import VectorField
+from quiver.sources.versions import Version
 from quiver.streaming import epochs
 from quiver.streaming import streams as S
 
@@ -48,6 +49,9 @@ def test_insert_stream_exactly_once_across_restart(spark):
     keys = sorted((r["batch_id"], r["seq"]) for r in got)
     assert keys == sorted([(1, i) for i in range(1, 6)] + [(2, i) for i in range(1, 4)])
     assert sorted(r["id"] for r in got) == list(range(101, 109))
+    spark.createDataFrame([(100, "old", None)], "id long, name string, v array<double>").write.parquet(old := os.path.join(root, "old"))
+    version = S.grown_version(spark, Version((old,), ("id", "name", "v")), paths)
+    assert sorted(r["id"] for r in version.read(spark).collect()) == list(range(100, 109)) and version.mark == 108
     q = spark.read.parquet(paths.table(S.QUARANTINE)).collect()
     assert [(r["batch_id"], r["message"]) for r in q] == [(3, "Expected vector of length 2, got 1")]
 

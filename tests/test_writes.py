@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from quiver.operators import writes as W
-from quiver.plans import writes
+from quiver.plans import points, writes
 from quiver.sources import snapshots as S
 from quiver.sources.collections import PRODUCT_COLUMNS, VectorField, field_from_metadata
+from quiver.sources.versions import Version, publish, published
 
 FIELDS = [VectorField("v", 2, "euclidean")]
 T0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -55,7 +56,7 @@ def test_sequential_insert_dense_after_mark_with_quarantine(spark):
         (3, 7, "w", [], T0 + dt.timedelta(minutes=3)),
     ]
     records = spark.createDataFrame(rows, schema).repartition(3)
-    res = W.insert_sequential(records, FIELDS, ["id", "name", "v"], fresh("append"), mark=5)
+    res = W.insert_sequential(records, FIELDS, ["id", "name", "v"], fresh("append"), base=Version((), (), 5))
     got = sorted((r["id"], r["batch_id"], r["seq"]) for r in res.inserted.collect())
     assert got == [(6, 2, 1), (7, 1, 1)]
     bad = sorted((r["batch_id"], r["seq"], r["message"]) for r in res.quarantine.collect())
@@ -93,7 +94,7 @@ def test_snapshot_round_trip_keeps_mark_after_deleting_top_id(spark, products):
         S.load_snapshot(spark, fresh("nowhere"))
     schema = "batch_id long, seq int, name string, v array<double>, received_at timestamp"
     new = spark.createDataFrame([(1, 1, "banana", [2.0, 2.0], T0)], schema)
-    res = W.insert_sequential(new, snap.fields, ["id", "name", "v"], fresh("append"), mark=snap.mark)
+    res = W.insert_sequential(new, snap.fields, ["id", "name", "v"], fresh("append"), base=snap.version)
     assert [r["id"] for r in res.inserted.collect()] == [6]
 
 
@@ -131,3 +132,38 @@ def test_strict_delete_names_a_missing_id_and_writes_nothing(spark, tables, tmp_
     with pytest.raises(W.MissingIdsError, match=r"Record with id \d+ not found in collection products"):
         writes.strict_delete(spark, tables, f"{tmp_path}/out")
     assert not (tmp_path / "out").exists()
+
+
+def test_insert_save_load_and_insert_again(spark, products):
+    collection = fresh("collection")
+    products.write.parquet(path := fresh("rows"))
+    publish(spark, Version((path,), ("id", "name", "v")), collection)
+    new = spark.createDataFrame([(1, 2, "n", None, T0), (1, 1, "m", [0.0, 0.5], T0)], "batch_id long, seq int, name string, v array<double>, received_at timestamp")
+
+    def insert():
+        base = published(spark, collection)
+        publish(spark, W.insert_sequential(new, FIELDS, ["id", "name", "v"], fresh("append"), base=base).version, collection)
+
+    insert()
+    current = published(spark, collection)
+    without_top = W.delete_ids(current.read(spark), spark.createDataFrame([(7,)], "id long"), "id")
+    S.save_snapshot(without_top, "c", FIELDS, snap := fresh("snapshot"), mark=current.mark)
+    S.restore_snapshot(spark, snap, collection)
+    insert()
+    ids = lambda number=None: sorted(r["id"] for r in published(spark, collection, number).read(spark).collect())
+    assert [ids(1), ids(2), ids(3), ids()] == [[1, 2, 3, 5], [1, 2, 3, 5, 6, 7], [1, 2, 3, 5, 6], [1, 2, 3, 5, 6, 8, 9]]
+    with pytest.raises(LookupError):
+        published(spark, collection, 9)
+    with pytest.raises(LookupError):
+        published(spark, fresh("none"))
+
+
+def test_consolidated_stores_take_further_inserts(spark, tables):
+    collection = fresh("collection")
+    rows = points.consolidate_stores(spark, tables, collection)
+    stats = rows.agg(F.count("*"), F.countDistinct("id"), F.max("id")).first()
+    version = published(spark, collection)
+    assert stats[0] == stats[1] and stats[2] == version.mark
+    more = writes.append_inserts(spark, tables, version)
+    assert more.inserted.agg(F.min("id")).first()[0] == version.mark + 1
+    assert more.version.read(spark).count() == stats[0] + more.inserted.count()
