@@ -142,6 +142,7 @@ class QueryBlock:
     max_price: np.ndarray | None = None
     min_set: np.ndarray | None = None  # False where the request has no lower bound
     max_set: np.ndarray | None = None
+    at: np.ndarray | None = None  # when each query was asked, if candidates have lifetimes
     aux: np.ndarray | None = None  # optional per-query number for a probe function (column "_aux")
 
     @property
@@ -157,6 +158,8 @@ class QueryBlock:
             sub.cat_dict = self.cat_dict
             sub.min_price, sub.max_price = self.min_price[rows], self.max_price[rows]
             sub.min_set, sub.max_set = self.min_set[rows], self.max_set[rows]
+        if self.at is not None:
+            sub.at = self.at[rows]
         return sub
 
 
@@ -174,6 +177,8 @@ def query_block_from_arrow(t: pa.Table, dim: int, metric: str, default_k: int |
     qb = QueryBlock(qid[keep], Q[keep], qnorm[keep], k[keep])
     if "_aux" in t.column_names:
         qb.aux = pc.fill_null(t.column("_aux").cast(pa.float64()), float("inf")).to_numpy(zero_copy_only=False)[keep]
+    if "at" in t.column_names:
+        qb.at = t.column("at").to_numpy(zero_copy_only=False)[keep]
     if filtered:
         cat = np.array(t.column("category").to_pylist(), dtype=object)
         lo = pc.fill_null(t.column("min_price").cast(pa.float64()), float("nan")).to_numpy(zero_copy_only=False)
@@ -206,21 +211,20 @@ class _Candidates:
         self.filtered = filtered
         self.group = None
         if filtered:
-            lookup = qb.cat_dict
             # Exact text match: case, spaces and Unicode form all count.
-            self.cat_code = np.array(
-                [lookup.get(v, -2) if v is not None else -2 for v in batch.column("category").to_pylist()],
-                dtype=np.int64,
-            )
+            self.cat_code = pc.fill_null(pc.index_in(batch.column("category"), pa.array(list(qb.cat_dict), pa.string())), -2).to_numpy(zero_copy_only=False)
             price = batch.column("price")
             self.price_null = price.is_null().to_numpy(zero_copy_only=False)
             self.price = pc.fill_null(price.cast(pa.float64()), 0.0).to_numpy(zero_copy_only=False)
-
+        self.life = None
+        if qb.at is not None:
+            self.life = np.stack([batch.column(c).to_numpy(zero_copy_only=False) for c in ("born", "gone")])
 
     def subset(self, rows: np.ndarray) -> _Candidates:
         sub = object.__new__(_Candidates)
         sub.ids, sub.X, sub.ok, sub.norm = self.ids[rows], self.X[rows], self.ok[rows], self.norm[rows]
         sub.filtered, sub.group = self.filtered, None
+        sub.life = None if self.life is None else self.life[:, rows]
         if self.filtered:
             sub.cat_code, sub.price, sub.price_null = self.cat_code[rows], self.price[rows], self.price_null[rows]
         return sub
@@ -249,6 +253,9 @@ def _filter_mask(c: _Candidates, qb: QueryBlock, sl: slice) -> np.ndarray:
             le = (c.price[None, :] <= hi[:, None]) & ~nan_price[None, :]
         le &= ~c.price_null[None, :]
         mask &= np.where(hi_set[:, None], le, True)
+    if qb.at is not None:
+        at = qb.at[sl][:, None]
+        mask &= (c.life[0] <= at) & (at < c.life[1])
     return mask
 
 
@@ -453,6 +460,8 @@ def _pair_filter(c: _Candidates, qb: QueryBlock, ci: np.ndarray, qi: np.ndarray)
         le = (price <= qb.max_price[qi]) & ~nan_price & ~null
     ok &= np.where(qb.min_set[qi], ge, True)
     ok &= np.where(qb.max_set[qi], le, True)
+    if qb.at is not None:
+        ok &= (c.life[0, ci] <= qb.at[qi]) & (qb.at[qi] < c.life[1, ci])
     return ok
 
 
@@ -623,7 +632,8 @@ def knn_search(
     ``k`` is None, and ``category``, ``min_price``, ``max_price`` when
     ``filtered``).  Queries with an unusable vector or k below 1 return nothing.
     ``candidates`` has ``id_col`` and ``vec_col`` (plus ``category`` and
-    ``price`` when filtered).  Returns (query_id, rank, id, distance), at most
+    ``price`` when filtered).  If ``queries`` has a column ``at`` beside its
+    filters, only candidates with ``born <= at < gone`` count.  Returns (query_id, rank, id, distance), at most
     k rows per query, never padded or repeated.
     """
     if metric not in ("cosine", "euclidean"):
@@ -635,10 +645,14 @@ def knn_search(
         qcols.append(F.col("k").cast("int").alias("k"))
     if filtered:
         qcols += ["category", F.col("min_price").cast("double"), F.col("max_price").cast("double")]
+    lifetimes = filtered and "at" in queries.columns
+    if lifetimes:
+        qcols.append(F.col("at").cast("long"))
     if "_aux" in queries.columns:
         qcols.append(F.col("_aux").cast("double"))
     q = queries.select(*qcols)
     ccols = [F.col(id_col).cast("long").alias(id_col), vec_col] + (["category", "price"] if filtered else [])
+    ccols += ["born", "gone"] if lifetimes else []
     if group_col is not None:
         ccols.append(group_col)
     cands = candidates.select(*ccols)

@@ -184,7 +184,10 @@ FROM (
   FROM r)
 """
 
-SEARCH_REQUESTS_REPLAY_SQL = f"""
+
+def replay_sql(rows: str = "products", condition: str = "") -> str:
+    """The answers to all search requests among ``rows``; ``condition`` may relate a row ``p`` to a request ``q``."""
+    return f"""
 WITH f AS (SELECT DISTINCT field, dim, metric FROM vector_fields WHERE collection = 'products'),
 ok AS (
   SELECT s.* FROM search_requests s JOIN f ON s.field = f.field
@@ -201,15 +204,18 @@ cand AS (
                 CASE WHEN len(p.shape_vec) = 4 AND NOT list_bool_or(list_transform(p.shape_vec, lambda x: isnan(x)))
                      THEN sqrt(list_sum(list_transform(list_zip(p.shape_vec, q.vector), lambda p: (p[1] - p[2]) * (p[1] - p[2])))) END
          END AS distance
-  FROM ok q JOIN products p
+  FROM ok q JOIN {rows} p
     ON (q.category IS NULL OR p.category = q.category)
    AND (q.min_price IS NULL OR p.price >= q.min_price)
-   AND (q.max_price IS NULL OR p.price <= q.max_price))
+   AND (q.max_price IS NULL OR p.price <= q.max_price) {condition})
 SELECT query_id, CAST(rank AS INTEGER) AS rank, id, distance FROM (
   SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY distance NULLS LAST, id) AS rank FROM cand)
 WHERE rank <= k
 """
 
+
+SEARCH_REQUESTS_REPLAY_SQL = replay_sql()
+
 KNN_CUSTOM_SEARCHER_SQL = f"""
 WITH q AS (
   SELECT query_id, vector FROM search_requests
