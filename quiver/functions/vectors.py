@@ -225,8 +225,8 @@ def length_message(expected: Column | int, actual: Column) -> Column:
 def allclose(a: Column, b: Column, *, rtol: float = 1e-5, atol: float = 1e-8) -> Column:
     """Tolerant vector equality: both null, or equal length with |a - b| <= atol + rtol * |b|.
 
-    ``b`` is the reference side (the tolerance is asymmetric).  NaN never
-    compares close.  Never null.
+    ``b`` is the reference side (the tolerance is asymmetric).  An infinity is
+    close to itself only, NaN to nothing.  Never null.
     """
     ad = a.cast("array<double>")
     bd = b.cast("array<double>")
@@ -234,7 +234,8 @@ def allclose(a: Column, b: Column, *, rtol: float = 1e-5, atol: float = 1e-8) ->
         F.zip_with(
             ad,
             bd,
-            lambda x, y: ~F.isnan(x) & ~F.isnan(y) & (F.abs(x - y) <= F.lit(atol) + F.lit(rtol) * F.abs(y)),
+            lambda x, y: ~F.isnan(x) & ~F.isnan(y)
+            & ((x == y) | (is_finite(y) & (F.abs(x - y) <= F.lit(atol) + F.lit(rtol) * F.abs(y)))),
         ),
         lambda c: F.coalesce(c, F.lit(False)),
     )

@@ -48,6 +48,7 @@ def compare_versions(left: DataFrame, right: DataFrame, vectors: list[str], *, i
 
 RTOL = 1e-5
 ATOL = 1e-8
+TASK_ROWS = 1000  # rows of a group that are compared with as many others in one place
 
 
 def _first_element_buckets(df: DataFrame, vectors: list[str]) -> tuple[DataFrame, list[str], list[str]]:
@@ -55,8 +56,9 @@ def _first_element_buckets(df: DataFrame, vectors: list[str]) -> tuple[DataFrame
 
     Buckets are ``floor(x0 / width)`` with ``width = 2 * (atol + rtol * M)`` and
     M the largest finite |x0| in the table, so two elements within tolerance of
-    each other are in the same or adjacent buckets.  Rows whose first element
-    is NaN or infinite can equal nothing and are dropped.
+    each other are in the same or adjacent buckets.  Each infinity has a kind of
+    its own.  Rows whose first element is NaN or null can equal nothing and are
+    dropped.
     """
     firsts = {v: F.col(v).getItem(0).cast("double") for v in vectors}
     stats = df.select(
@@ -67,17 +69,17 @@ def _first_element_buckets(df: DataFrame, vectors: list[str]) -> tuple[DataFrame
         m = stats[v] if stats[v] is not None else 0.0
         width = 2.0 * (ATOL + RTOL * m)
         x0 = F.when(F.size(v) > 0, firsts[v])
-        kind = F.when(F.col(v).isNull(), F.lit(0)).when(F.size(v) == 0, F.lit(1)).otherwise(F.lit(2))
-        keyed = keyed.where(F.col(v).isNull() | (F.size(v) == 0) | V.is_finite(x0))
+        kind = F.when(F.col(v).isNull(), 0).when(F.size(v) == 0, 1).when(x0 == float("inf"), 3).when(x0 == float("-inf"), 4).otherwise(2)
+        keyed = keyed.where(F.col(v).isNull() | (F.size(v) == 0) | (x0.isNotNull() & ~F.isnan(x0)))
         keyed = keyed.withColumn(f"_kind_{v}", kind).withColumn(
-            f"_bucket_{v}", F.coalesce(F.floor(x0 / F.lit(width)).cast("long"), F.lit(0).cast("long"))
+            f"_bucket_{v}", F.coalesce(F.floor(V.finite_or_null(x0) / F.lit(width)).cast("long"), F.lit(0).cast("long"))
         )
         kinds.append(f"_kind_{v}")
         buckets.append(f"_bucket_{v}")
     return keyed, kinds, buckets
 
 
-def _sides(df: DataFrame, vectors: list[str], id_col: str) -> tuple[DataFrame, DataFrame, Column]:
+def _sides(df: DataFrame, vectors: list[str], id_col: str, spread: bool = False) -> tuple[DataFrame, DataFrame, Column]:
     """Tables ``a`` and ``b`` and the condition under which row a is equal to row b and has the smaller id.
 
     Candidates meet on an exact equi-join: every scalar field (null-safe, so
@@ -86,6 +88,9 @@ def _sides(df: DataFrame, vectors: list[str], id_col: str) -> tuple[DataFrame, D
     buckets so no close pair is missed.  A row holding a NaN scalar can equal
     nothing and takes no part.  The tolerant check of whole vectors then runs on
     these candidates only, so rows that merely share their scalars do not pair up.
+
+    With ``spread`` a group of very many candidates is cut into blocks of about
+    TASK_ROWS rows, and each pair of blocks meets under a key of its own.
     """
     scalars = {f.name: f.dataType for f in df.schema.fields if f.name != id_col and f.name not in vectors}
     no_nan = F.lit(True)
@@ -96,10 +101,17 @@ def _sides(df: DataFrame, vectors: list[str], id_col: str) -> tuple[DataFrame, D
     for v in vectors:
         keyed = keyed.withColumn(f"_len_{v}", F.coalesce(F.size(F.col(v)), F.lit(-1)))
     keyed, kinds, buckets = _first_element_buckets(keyed, vectors)
+    keys = list(scalars) + [f"_len_{v}" for v in vectors] + kinds + buckets
+    if spread:
+        keyed = _with_blocks(keyed, F.xxhash64(*[k for k in keys if k not in buckets]), id_col)
     right = keyed
     for bcol in buckets:
         right = right.withColumn(bcol, F.explode(F.array(F.col(bcol) - 1, F.col(bcol), F.col(bcol) + 1)))
-    keys = list(scalars) + [f"_len_{v}" for v in vectors] + kinds + buckets
+    if spread:
+        others = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
+        keyed = keyed.withColumn("_other", others).withColumnsRenamed({"_block": "_block_a", "_other": "_block_b"})
+        right = right.withColumn("_other", others).withColumnsRenamed({"_block": "_block_b", "_other": "_block_a"})
+        keys += ["_block_a", "_block_b"]
     a, b = keyed.alias("a"), right.alias("b")
     cond = [F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}")) for k in keys]
     cond.append(F.col(f"a.{id_col}") < F.col(f"b.{id_col}"))
@@ -107,9 +119,23 @@ def _sides(df: DataFrame, vectors: list[str], id_col: str) -> tuple[DataFrame, D
     return a, b, reduce(lambda x, y: x & y, cond)
 
 
+def _with_blocks(df: DataFrame, group: Column, id_col: str) -> DataFrame:
+    """Add ``_blocks``, the number of blocks of the row's ``group``, and ``_block``, the row's own."""
+    df = df.withColumn("_group", group)
+    sizes = df.groupBy("_group").agg(F.count(F.lit(1)).alias("_size"))
+    large = sizes.where(F.col("_size") > TASK_ROWS)  # at most one in TASK_ROWS of the rows' number, so it can be broadcast
+    blocks = F.ceil(F.coalesce("_size", F.lit(1)) / TASK_ROWS).cast("int")
+    sized = df.join(F.broadcast(large), "_group", "left").withColumn("_blocks", blocks).drop("_group", "_size")
+    return sized.withColumn("_block", F.pmod(F.xxhash64(id_col), F.col("_blocks")).cast("int"))
+
+
 def equal_pairs(df: DataFrame, vectors: list[str], *, id_col: str = "id") -> DataFrame:
-    """(id_a, id_b) for every pair of rows, id_a < id_b, that are equal in every field but the id."""
-    a, b, same = _sides(df, vectors, id_col)
+    """(id_a, id_b) for every pair of rows, id_a < id_b, that are equal in every field but the id.
+
+    Each pair is listed once, however large its group; the work on a large group
+    is spread over the tasks.
+    """
+    a, b, same = _sides(df, vectors, id_col, spread=True)
     return a.join(b, same).select(F.col(f"a.{id_col}").alias("id_a"), F.col(f"b.{id_col}").alias("id_b"))
 
 

@@ -140,6 +140,11 @@ def equal_value_pairs(spark: SparkSession, tables: str) -> DataFrame:
     return CMP.equal_pairs(_products(spark, tables), [f.name for f in _fields(spark, tables)])
 
 
+def equal_value_pairs_skewed(spark: SparkSession, tables: str) -> DataFrame:
+    """Pairs of equal records in a supplier feed, where copies of one placeholder fill a large share of the rows."""
+    return CMP.equal_pairs(read_table(spark, tables, "feed_records"), [f.name for f in _fields(spark, tables)])
+
+
 def dedupe_equal_values(spark: SparkSession, tables: str, out_path: str | None = None) -> DataFrame:
     """Drop products repeating a smaller id's values (by id) and write the survivors."""
     products = _products(spark, tables)
@@ -240,6 +245,8 @@ WHERE ((a.text_vec IS NULL AND b.text_vec IS NULL)
                  lambda p: NOT isnan(p[1]) AND NOT isnan(p[2]) AND abs(p[1] - p[2]) <= 1e-8 + 1e-5 * abs(p[2])))))
 """
 
+EQUAL_VALUE_PAIRS_SKEWED_SQL = EQUAL_VALUE_PAIRS_SQL.replace("products", "feed_records")
+
 DEDUPE_EQUAL_VALUES_SQL = f"""
 SELECT * FROM products WHERE id NOT IN (SELECT id_b FROM ({EQUAL_VALUE_PAIRS_SQL}))
 """
