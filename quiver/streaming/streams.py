@@ -16,6 +16,7 @@ Output tables are written one directory per micro-batch (see
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,6 +92,7 @@ def start_insert_stream(
     available_now: bool = True,
     processing_time: str | None = None,
     state_partitions: int | None = None,
+    follow: Callable[[DataFrame, int], None] | None = None,
 ) -> StreamingQuery:
     """Append arriving records to the collection with ids after ``mark``.
 
@@ -99,11 +101,11 @@ def start_insert_stream(
     checkpoint).  Records with a wrong-length vector are quarantined.  Every
     micro-batch numbers its records densely after the highest id written so
     far, in ``order``, and writes them as one part of the collection.
+
+    ``follow`` gets the rows that a micro-batch has written, and its number, to
+    keep other tables current.  It may see a micro-batch again after a restart.
     """
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.parquet(source).dropDuplicates(list(keys))
+    stream = _new_records(spark, source, schema, keys, files_per_batch)
     log_table = paths.table(INSERT_LOG)
     quarantine_table = paths.table(QUARANTINE)
     log_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields) + ", id long"
@@ -128,7 +130,43 @@ def start_insert_stream(
             after = base if top_now is None else int(top_now)
             write_epoch(spark.createDataFrame([(after,)], "mark long"), marks_table, epoch)
         write_epoch(bad.select(*keys, "message"), quarantine_table, epoch)
+        if follow:
+            follow(read_epochs(spark, log_table, log_schema).where(F.col("epoch") == epoch).drop("epoch"), epoch)
+
+    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", paths.checkpoint)
+    return _start_with_state_partitions(spark, _trigger(writer, available_now, processing_time), state_partitions)
+
+
+def _new_records(spark: SparkSession, source: str, schema: T.StructType, keys: tuple[str, ...], files_per_batch: int | None) -> DataFrame:
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source).dropDuplicates(list(keys))
+
+
+def start_uuid_insert_stream(
+    spark: SparkSession,
+    source: str,
+    schema: T.StructType,
+    fields: list[VectorField],
+    target_columns: list[str],
+    paths: StreamPaths,
+    *,
+    keys: tuple[str, ...] = ("batch_id", "seq"),
+    files_per_batch: int | None = None,
+    available_now: bool = True,
+    processing_time: str | None = None,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Append arriving records once each under random UUIDs, which the write fixes; the rest as in :func:`start_insert_stream`."""
+    cols = [c for c in target_columns if c != "id"]
+
+    def apply(batch: DataFrame, epoch: int) -> None:
+        good, bad = W.split_quarantine(batch, fields)
+        write_epoch(good.select(F.expr("uuid()").alias("id"), *cols, *keys), paths.table(INSERT_LOG), epoch)
+        write_epoch(bad.select(*keys, "message"), paths.table(QUARANTINE), epoch)
 
+    stream = _new_records(spark, source, schema, keys, files_per_batch)
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", paths.checkpoint)
     return _start_with_state_partitions(spark, _trigger(writer, available_now, processing_time), state_partitions)
 
