@@ -16,6 +16,10 @@ from quiver.operators.requests import answer_requests, classify_requests
 from quiver.sources.collections import fresh_path, product_fields, read_table
 
 
+BLOCK_BYTES = 1 << 16  # query vectors in a block of the blocked join
+BLOCK_ROWS = 20_000  # products in a block
+
+
 def _products(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "products")
 
@@ -37,6 +41,25 @@ def knn_join(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
     )
 
 
+def knn_join_blocked(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
+    """As :func:`knn_join`, for a query table that no worker could hold: blocks of both tables meet in pairs.
+
+    The answers are stored and compared with those of :func:`knn_join`; any
+    difference is an error.
+    """
+    f, path = product_fields(spark, tables)["text_vec"], fresh_path(spark, "blocked-answers")
+    blocks.knn_search(
+        _products(spark, tables), valid_requests(spark, tables, "text_vec"), vec_col=f.name, dim=f.dim, metric=f.metric,
+        k=k, broadcast_bytes=BLOCK_BYTES, block_rows=BLOCK_ROWS,
+    ).write.parquet(path)
+    answers, other = spark.read.parquet(path), knn_join(spark, tables, k)
+    both = answers.select(F.lit(1).alias("side"), "*").unionByName(other.select(F.lit(-1).alias("side"), "*"))
+    differing = both.groupBy("query_id", "rank", "id", "distance").agg(F.sum("side").alias("side")).where("side <> 0").limit(1).collect()
+    if differing:
+        raise RuntimeError(f"the blocked join differs from the broadcast one: {differing[0]}")
+    return answers
+
+
 def knn_join_euclidean(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
     """Exact top-10 Euclidean neighbours on shape_vec for every valid shape_vec request."""
     f = product_fields(spark, tables)["shape_vec"]
