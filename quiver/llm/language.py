@@ -11,7 +11,6 @@ whole texts in the tasks.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 from itertools import chain
 
@@ -30,10 +29,14 @@ WINDOWS_PER_TEXT = 4
 UNKNOWN = "und"
 LEAST_CERTAIN = 0.5  # probability of a language that fits a window
 
-LETTER = re.compile(r"[^\W\d_]")
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 
+def has_letter(text: bytes) -> bool:
+    """Whether any character is a letter; fractions and circled digits are none."""
+    return any(map(str.isalpha, text.decode()))
+
+
 def windows_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """All windows of the texts, padded with zero bytes, and the number of windows of each text (at least one)."""
     counts = np.array([max(1, -(-len(t) // WINDOW)) for t in texts], np.int64)
@@ -85,9 +88,9 @@ class ByteNetwork:
         weight = np.count_nonzero(windows, axis=1)[:, None] + 1e-6
         mean = np.add.reduceat(self.probabilities(windows) * weight, starts) / np.add.reduceat(weight, starts)
         best = mean.argmax(axis=1)
-        has_letter = np.array([bool(LETTER.search(t.decode())) for t in texts], bool)
-        named = [self.languages[b] if known else UNKNOWN for b, known in zip(best, has_letter)]
-        return named, np.where(has_letter, mean[np.arange(len(texts)), best], 0.0)
+        written = np.array([has_letter(t) for t in texts], bool)
+        named = [self.languages[b] if known else UNKNOWN for b, known in zip(best, written)]
+        return named, np.where(written, mean[np.arange(len(texts)), best], 0.0)
 
     def clearest(self, texts: list[bytes]) -> np.ndarray:
         """For each text the largest probability that a language has in one of its windows."""
@@ -209,7 +212,7 @@ def drop_unknown_languages(docs: DataFrame, network: ByteNetwork | None, text: s
 
     def start():
         def work(texts):
-            known = np.array([bool(LETTER.search(t.decode())) for t in texts], bool)
+            known = np.array([has_letter(t) for t in texts], bool)
             if network:
                 known &= network.clearest(texts) >= LEAST_CERTAIN
             return (pa.array(known),)

@@ -25,7 +25,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", key:
     fits; then ``default`` is the verdict.  Null URLs and those without ``://``
     have an empty host and path and fit no rule.  Of rules with the same host and
     path the greatest verdict counts, so ``block`` overrides ``allow``.  Rows that
-    repeat both page and URL come out once.
+    repeat both page and URL are judged once and come out as often as they went in.
     """
     rules = rules.groupBy("host", "path").agg(F.max("verdict").alias("verdict"))
     labels, letters = F.size(F.split("host", r"\.")), F.length("path")
@@ -41,9 +41,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", key:
             "verdict",
         ).alias("found"),
     )
-    address = F.coalesce(F.col(f"`{url}`").cast("string"), F.lit(""))
-    parsed = pages.select(
-        F.col(f"`{key}`").alias("page_id"),
+    address = F.coalesce(F.col(f"`{url}`").cast("string"), F.lit("")).alias("address")
+    counted = pages.select(F.col(f"`{key}`").alias("page_id"), address).groupBy("page_id", "address").agg(F.count(F.lit(1)).alias("copies"))
+    address = F.col("address")
+    parsed = counted.select(
+        "page_id",
+        "copies",
         F.translate(F.regexp_extract(address, AFTER_SCHEME, 1), UPPER, LOWER).alias("host"),
         F.regexp_extract(address, AFTER_SCHEME, 2).alias("path"),
         F.xxhash64(address).alias("url_hash"),
@@ -61,7 +64,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", key:
     best = F.max(F.when(F.col("digest") == F.col("rule_digest"), F.col("found"))).alias("best")
     return (
         met.groupBy("page_id", "host", "path", "url_hash")
-        .agg(best)
+        .agg(best, F.max("copies").alias("copies"))
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
         .select(
             "page_id",
             "host",

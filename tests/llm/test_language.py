@@ -17,12 +17,12 @@ def test_held_out_accuracy(spark, tables):
 def test_odd_rows(spark):
     rows = [("the cat and the dog", "en"), ("der hund und die katze", "de"), (None, "en"), ("x", None)] * 20
     network = fit_languages(spark.createDataFrame(rows, "text string, lang string"))
-    docs = documents(spark, [*ODD, "12 34 ..."])
+    docs = documents(spark, [*ODD, "12 34 ...", "½ ② _"])
     found = by_id(predict_languages(docs, network).select("row.doc_id", "lang_pred", "score"))
-    assert {i for i, r in found.items() if r["lang_pred"] == "und"} == {0, 1, 2, len(ODD)}
+    assert {i for i, r in found.items() if r["lang_pred"] == "und"} == {0, 1, 2, len(ODD), len(ODD) + 1}
     assert all(0 <= r["score"] <= 1 for r in found.values())
     assert predict_languages(docs.limit(0), network).count() == 0
-    assert predict_languages(docs, fit_languages(docs.selectExpr("text", "row as lang"))).count() == len(ODD) + 1
+    assert predict_languages(docs, fit_languages(docs.selectExpr("text", "row as lang"))).count() == len(ODD) + 2
 
 
 def test_copies_of_a_text_are_learnt_once(spark, monkeypatch):

@@ -26,6 +26,6 @@ def test_verdicts_equal_those_of_trying_every_rule(spark):
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     found = {r["page_id"]: tuple(r)[1:] for r in judge_urls(pages, rules).collect()}
     assert found == {i: judged(u) for i, u in enumerate(URLS)}
-    assert judge_urls(pages.union(pages), rules).count() == len(URLS)
+    assert sorted(r["page_id"] for r in judge_urls(pages.union(pages), rules).collect()) == sorted([*range(len(URLS))] * 2)
     assert judge_urls(pages.limit(0), rules).count() == 0
     assert {r["verdict"] for r in judge_urls(pages, rules.limit(0), default="block").collect()} == {"block"}
