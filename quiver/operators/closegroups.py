@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quiver.functions import vectors as V
@@ -40,7 +40,9 @@ def visited_cells(U: np.ndarray, P: np.ndarray, reach: float) -> np.ndarray:
     far = np.maximum(2.0 - 2.0 * U @ P.T, 0.0)  # squared distances
     own = far.argmin(axis=1)
     apart = np.sqrt(np.maximum(2.0 - 2.0 * P @ P.T, 0.0))[own]
-    return far - far[np.arange(len(U)), own][:, None] <= 2 * apart * reach + DOUBT
+    near = far - far[np.arange(len(U)), own][:, None] <= 2 * apart * reach + DOUBT if reach >= 0 else np.zeros(far.shape, bool)
+    near[np.arange(len(U)), own] = True
+    return near
 
 
 def linking_pairs(ids: np.ndarray, X: np.ndarray, limit: float) -> tuple[np.ndarray, np.ndarray]:
@@ -70,10 +72,38 @@ def close_links(rows: DataFrame, *, vec_col: str, dim: int, limit: float, pivots
     exactly if they are connected by close pairs.
     """
     spark = rows.sparkSession
-    ship_package(spark)
-    chosen = rows.orderBy(F.xxhash64("id")).limit(pivots).select(vec_col).collect()  # any rows do: they set the cost, not the result
-    P = _unit(np.array([r[0] for r in chosen], dtype=np.float64).reshape(-1, dim))
-    reach = math.sqrt(2 * limit)
+    P = _pivots(rows, vec_col, dim, pivots)
+    dealt = write_version(in_cells(rows, P, vec_col=vec_col, dim=dim, reach=math.sqrt(2 * limit)), fresh_path(spark, "cells"))
+    placed = dealt.join(F.broadcast(_blocks(dealt, block_rows)), "cell")
+    placed = placed.withColumn("mine", _block("id")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
+    placed = placed.withColumn("first", F.least("mine", "other")).withColumn("second", F.greatest("mine", "other"))
+
+    def link(table: pa.Table) -> pa.Table:
+        X, _ = blocks.vectors_from_arrow(table.column(vec_col), dim)
+        a, b = linking_pairs(table.column("id").to_numpy(), X, limit)
+        return pa.table({"a": a, "b": b})
+
+    return placed.select("cell", "first", "second", "id", vec_col).groupBy("cell", "first", "second").applyInArrow(link, "a bigint, b bigint")
+
+
+def _pivots(rows: DataFrame, vec_col: str, dim: int, pivots: int) -> np.ndarray:
+    """Unit vectors of some rows; any do, as they set the cost and not the result."""
+    chosen = rows.orderBy(F.xxhash64("id")).limit(pivots).select(vec_col).collect()
+    return _unit(np.array([r[0] for r in chosen], dtype=np.float64).reshape(-1, dim))
+
+
+def _blocks(dealt: DataFrame, block_rows: int) -> DataFrame:
+    """The number of blocks (``n``) of each cell: a row per pivot."""
+    return dealt.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / block_rows).cast("int").alias("n"))
+
+
+def _block(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.col("n")).cast("int")
+
+
+def in_cells(rows: DataFrame, P: np.ndarray, *, vec_col: str, dim: int, reach: float) -> DataFrame:
+    """(cell, id, vector) for each cell that a row visits; with a negative ``reach``, for its own cell only."""
+    ship_package(rows.sparkSession)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -83,18 +113,39 @@ def close_links(rows: DataFrame, *, vec_col: str, dim: int, limit: float, pivots
             yield pa.RecordBatch.from_arrays([pa.array(cell.astype(np.int32)), *taken.columns], names=["cell", "id", vec_col])
 
     kind = rows.schema[vec_col].dataType.simpleString()
-    dealt = write_version(rows.select("id", vec_col).mapInArrow(deal, f"cell int, id bigint, {vec_col} {kind}"), fresh_path(spark, "cells"))
-    sizes = dealt.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / block_rows).cast("int").alias("n"))  # a row per pivot
-    mine = F.pmod(F.xxhash64("id"), F.col("n")).cast("int")
-    placed = dealt.join(F.broadcast(sizes), "cell").withColumn("mine", mine).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
-    placed = placed.withColumn("first", F.least("mine", "other")).withColumn("second", F.greatest("mine", "other"))
+    return rows.select("id", vec_col).mapInArrow(deal, f"cell int, id bigint, {vec_col} {kind}")
 
-    def link(table: pa.Table) -> pa.Table:
-        X, _ = blocks.vectors_from_arrow(table.column(vec_col), dim)
-        a, b = linking_pairs(table.column("id").to_numpy(), X, limit)
-        return pa.table({"a": a, "b": b})
 
-    return placed.select("cell", "first", "second", "id", vec_col).groupBy("cell", "first", "second").applyInArrow(link, "a bigint, b bigint")
+def first_close(rows: DataFrame, marked: DataFrame, *, vec_col: str, dim: int, limit: float, pivots: int = PIVOTS, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """(id, close_id) for each of ``rows`` that is within ``limit`` of a row of ``marked``: the smallest id of these.
+
+    Both tables have an id and a usable, non-zero vector.  A row waits in its own
+    cell, cut into blocks; a marked one visits all blocks of the cells in reach.
+    """
+    spark = rows.sparkSession
+    P = _pivots(rows, vec_col, dim, pivots)
+    waiting = write_version(in_cells(rows, P, vec_col=vec_col, dim=dim, reach=-1.0), fresh_path(spark, "cells"))
+    once = marked.groupBy(vec_col).agg(F.min("id").alias("id"))
+    sizes = F.broadcast(_blocks(waiting, block_rows))
+    left = waiting.join(sizes, "cell").select("cell", _block("id").alias("block"), "id", vec_col)
+    right = in_cells(once, P, vec_col=vec_col, dim=dim, reach=math.sqrt(2 * limit)).join(sizes, "cell")
+    right = right.select("cell", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("block"), "id", vec_col)
+
+    def match(table: pa.Table, marks: pa.Table) -> pa.Table:
+        (X, _), (M, _) = (blocks.vectors_from_arrow(t.column(vec_col), dim) for t in (table, marks))
+        ids, best = marks.column("id").to_numpy(), np.full(len(X), np.iinfo(np.int64).max)
+        norm, mark_norm = np.sqrt(blocks.seq_sq_norm(X)), np.sqrt(blocks.seq_sq_norm(M))
+        for start in range(0, len(M) if len(X) else 0, STEP_ROWS):
+            part = slice(start, start + STEP_ROWS)
+            i, j = np.nonzero(1.0 - (X / norm[:, None]) @ (M[part] / mark_norm[part, None]).T <= limit + DOUBT)
+            j += start
+            near = blocks.exact_distance("cosine", X[i], M[j], norm[i], mark_norm[j]) <= limit
+            np.minimum.at(best, i[near], ids[j[near]])
+        found = best < np.iinfo(np.int64).max
+        return pa.table({"id": table.column("id").to_numpy()[found], "close_id": best[found]})
+
+    met = left.groupBy("cell", "block").cogroup(right.groupBy("cell", "block")).applyInArrow(match, "id bigint, close_id bigint")
+    return met.groupBy("id").agg(F.min("close_id").alias("close_id"))
 
 
 def close_groups(df: DataFrame, *, vec_col: str, dim: int, limit: float, **how: int) -> DataFrame:

@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from quiver.functions import vectors as V
 from quiver.operators import blocks
 from quiver.operators import writes as W
-from quiver.operators.closegroups import close_groups
+from quiver.operators.closegroups import close_groups, first_close
 from quiver.plans.tablesearch import TEXT_VEC_USABLE
+from quiver.plans.writes import products_version
 from quiver.sources.collections import PRODUCT_COLUMNS, fresh_path, product_fields, read_table
-from quiver.sources.versions import Version, publish
+from quiver.sources.versions import Version, publish, without_ids
 
 NEAR = 0.04  # cosine distance up to which two descriptions are near-duplicates
+SAME = 0.001  # and up to which one is a copy of the other
+TAKEDOWN = ("owner request", "policy")  # reasons that also hold for copies
 VOTERS = 10
 
 
@@ -23,6 +26,28 @@ def near_duplicate_groups(spark: SparkSession, tables: str, limit: float = NEAR)
     return close_groups(read_table(spark, tables, "products"), vec_col="text_vec", dim=dim, limit=limit)
 
 
+def takedown_with_copies(spark: SparkSession, tables: str, collection: str | None = None, limit: float = SAME) -> DataFrame:
+    """Delete requested products and, where the owner or a policy asked, their near-copies under other ids.
+
+    Copies of copies stay.  The products that are left become the current
+    version of ``collection``.
+    """
+    products, f = read_table(spark, tables, "products"), product_fields(spark, tables)["text_vec"]
+    requests = read_table(spark, tables, "product_deletes").select(F.col("product_id").alias("id"), F.col("reason").isin(*TAKEDOWN).alias("takedown"))
+    asked = requests.where("id is not null").groupBy("id").agg(F.max(F.coalesce("takedown", F.lit(False))).alias("takedown"))
+    usable = V.with_vector_ok(products.select("id", f.name), f.name, f.dim, "_ok", nonzero=True).where("_ok").drop("_ok")
+    marked = usable.join(asked.where("takedown"), "id", "left_semi")
+    copies = first_close(usable.join(asked, "id", "left_anti"), marked, vec_col=f.name, dim=f.dim, limit=limit)
+    requested = products.select("id").join(asked, "id", "left_semi")
+    removed = requested.select("id", F.lit("requested").alias("cause"), F.lit(None).cast("long").alias("takedown_id")).unionByName(
+        copies.select("id", F.lit("copy").alias("cause"), F.col("close_id").alias("takedown_id"))
+    )
+    removed = W.write_version(removed, fresh_path(spark, "removed"))
+    left = without_ids(spark, products_version(tables), removed, fresh_path(spark, "deleted-ids"))
+    publish(spark, left, collection or fresh_path(spark, "products-versions"))
+    return removed
+
+
 def fill_missing_categories(spark: SparkSession, tables: str, collection: str | None = None) -> DataFrame:
     """Give products without a category the one most common among their ten nearest neighbours.
 
@@ -65,6 +90,16 @@ reached(id, other) AS (SELECT id, id FROM rows UNION SELECT r.id, l.b FROM reach
 SELECT id, min(other) AS group_id, count(*) AS group_size FROM reached GROUP BY id
 """
 
+TAKEDOWN_WITH_COPIES_SQL = f"""
+WITH rows AS MATERIALIZED ({USABLE_SQL}),
+asked AS (SELECT product_id AS id, bool_or(coalesce(reason IN {TAKEDOWN}, false)) AS takedown FROM product_deletes GROUP BY ALL)
+SELECT id, 'requested' AS cause, NULL::BIGINT AS takedown_id FROM products WHERE id IN (SELECT id FROM asked)
+UNION ALL
+SELECT a.id, 'copy', min(b.id) FROM rows a JOIN rows b ON {COSINE} <= {SAME}
+WHERE a.id NOT IN (SELECT id FROM asked WHERE id IS NOT NULL) AND b.id IN (SELECT id FROM asked WHERE takedown)
+GROUP BY a.id
+"""
+
 FILL_MISSING_CATEGORIES_SQL = f"""
 WITH rows AS MATERIALIZED ({USABLE_SQL}),
 near AS (

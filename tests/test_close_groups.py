@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from quiver.operators.closegroups import close_groups, linking_pairs
+from quiver.operators.closegroups import close_groups, first_close, linking_pairs
 from quiver.operators.components import connected_components
 
 
@@ -48,3 +48,15 @@ def test_components(spark):
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {**dict.fromkeys(range(1, 201), 1), 300: 300, 400: 300, 500: 300}
     assert close_groups(spark.createDataFrame([], "id long, v array<double>"), vec_col="v", dim=3, limit=0.1).count() == 0
+
+
+@pytest.mark.parametrize("block_rows", [10_000, 30])
+def test_first_close_row_equals_brute_force(spark, block_rows):
+    rng = np.random.default_rng(8)
+    X, M = rng.normal(size=(400, 3)), rng.normal(size=(60, 3))
+    X[:50] = M[0] * rng.uniform(1, 5, size=(50, 1))
+    tables = [spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(rows)], "id long, v array<double>").repartition(3) for rows in (X, M)]
+    found = first_close(*tables, vec_col="v", dim=3, limit=0.01, pivots=9, block_rows=block_rows)
+    close = 1 - (X / np.linalg.norm(X, axis=1)[:, None]) @ (M / np.linalg.norm(M, axis=1)[:, None]).T <= 0.01
+    assert {r["id"]: r["close_id"] for r in found.collect()} == {i: int(np.argmax(row)) for i, row in enumerate(close) if row.any()}
+    assert first_close(tables[0], tables[1].limit(0), vec_col="v", dim=3, limit=0.01).count() == 0
