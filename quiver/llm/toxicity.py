@@ -6,9 +6,11 @@ together with each word, so that one pass over the letters finds every term
 within one edit.  The pairs of trie nodes and edits that a prefix leads to are
 kept as states, so most words end after a few look-ups.
 
-Each hit is then seen in a window of words around it.  Quotation marks around it
-and words of report ("said", "wrote") mark quotation, which counts apart from
-abuse.  A logistic model weighs the two sums.
+Each hit is then seen in its context.  A pair of quotation marks around it, or
+somebody else's words of report shortly before it ("she said", "the word"), mark
+quotation, which counts apart from abuse.  Marks are paired over the whole text,
+so what stands between two quotations is not quoted.  A logistic model weighs
+the two sums.
 """
 
 from __future__ import annotations
@@ -25,19 +27,20 @@ from pyspark.sql import functions as F
 from quiver.llm.texts import map_texts, stored
 
 FIT_TEXTS = 10_000  # labelled texts of each class, about, that the model is fitted on
-MOST_TERMS = 3000
 LEAST_TEXTS = 3  # toxic texts that must hold a term
 LEAST_ODDS = 1.5  # log odds of a term, toxic against clean
 LEAST_RATIO = 15.0  # of its likelihood ratio test
 FUZZY_LENGTH = 5  # shorter terms must match exactly
-WINDOW = 12  # words before and after a hit
+WINDOW = 4  # words before a hit in which words of report count
 STATES = 200_000  # the automaton's table starts anew beyond this
 
-OPENING, CLOSING = '"“„«»', '"”“»«'
+CLOSING = {'"': '"', "“": "”", "„": "“”", "«": "»", "»": "«"}  # of each opening mark
+MARKS = '"“”„«»'
 REPORT = frozenset(
     "said says say wrote writes called calls quote quoted quotes word term phrase "
     "sagte sagt schrieb nannte zitat wort dit écrit appelé citation mot dijo dice escribió llamó cita palabra".split()
 )
+SPEAKER = frozenset("i we ich wir je j nous yo nosotros".split())  # whose report is no quotation
 ACCENTS = "".join(c for c in map(chr, range(0x300, 0x20000)) if unicodedata.category(c)[0] == "M")
 # most words end before an ASCII character, which needs no search among the accents
 TOKEN = re.compile(rf'["“”„«»]|\w+(?:(?=[^\x00-\u02ff])[{ACCENTS}]+\w*)*')
@@ -49,7 +52,7 @@ def tokens_of(text: bytes) -> list[str]:
 
 
 def distinct_words(text: bytes) -> set[str]:
-    return set(tokens_of(text)).difference(OPENING, CLOSING)
+    return set(tokens_of(text)).difference(MARKS)
 
 
 class FuzzyLexicon:
@@ -120,6 +123,25 @@ class FuzzyLexicon:
         return self.accepted[state]
 
 
+def quoted_places(tokens: list[str]) -> set[int]:
+    """Places of the tokens that stand between an opening quotation mark and the mark that closes it."""
+    places: set[int] = set()
+    opened = None
+    for i, token in enumerate(tokens):
+        if opened is not None and token in CLOSING[tokens[opened]]:
+            places.update(range(opened + 1, i))
+            opened = None
+        elif token in CLOSING and (opened is None or token == tokens[opened]):
+            opened = i  # a mark that opens twice was not closed
+    return places
+
+
+def reported(tokens: list[str], place: int) -> bool:
+    """Whether a word of report that is not the writer's own stands shortly before this place."""
+    found = [i for i in range(max(0, place - WINDOW), place) if tokens[i] in REPORT]
+    return any(SPEAKER.isdisjoint(tokens[max(0, i - 2) : i]) for i in found)
+
+
 @dataclass
 class ToxicityModel:
     terms: dict[str, float] = field(default_factory=dict)
@@ -138,12 +160,11 @@ class TextScorer:
         if not hits:
             return [0.0, 0.0, 0.0, 0.0, 1.0]
         abuse = quoted = misspelt = 0.0
+        between = quoted_places(tokens)
         for i, token in enumerate(tokens):
             if token in hits:
                 term, edits = hits[token]
-                before, after = tokens[max(0, i - WINDOW) : i], tokens[i + 1 : i + 1 + WINDOW]
-                marks = sum(t in OPENING for t in before) % 2 == 1 and any(t in CLOSING for t in after)
-                if marks or not REPORT.isdisjoint(before[-4:]):
+                if i in between or reported(tokens, i):
                     quoted += self.model.terms[term]
                 elif edits:
                     misspelt += self.model.terms[term]
@@ -185,7 +206,7 @@ def learn_terms(sample: DataFrame) -> dict[str, float]:
     part = lambda n, texts: F.when(n > 0, n * F.log(n / (share * texts))).otherwise(0.0)
     ratio = 2 * (part(F.col("t"), toxic_texts) + part(F.col("c"), clean_texts))
     ranked = found.select("word", odds.alias("odds"), ratio.alias("ratio")).where((F.col("odds") >= LEAST_ODDS) & (F.col("ratio") >= LEAST_RATIO))
-    return {r["word"]: r["odds"] for r in ranked.orderBy(F.desc("ratio"), "word").limit(MOST_TERMS).collect()}
+    return {r["word"]: r["odds"] for r in ranked.collect()}  # at most as many as the sample has words
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, texts: int = FIT_TEXTS) -> ToxicityModel:
@@ -193,7 +214,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, texts: int = FIT_TEXTS) ->
 
     ``docs`` has doc_id and text, ``labels`` doc_id and toxic (0 or 1, others are
     passed over).  The texts are chosen by a hash of their id.  Copies of a text
-    count once.  The weights are fitted on hits of terms that were learnt from
+    count once, as toxic if any of them is.  The weights are fitted on hits of terms that were learnt from
     the other half of the texts.  If a class has no texts, the model knows no terms.
     """
     labels = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -205,7 +226,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, texts: int = FIT_TEXTS) ->
     drawn = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < rate)
     # at most about 2 * texts rows of two numbers
     chosen = docs.select("doc_id", "text").dropna().join(F.broadcast(drawn), "doc_id")
-    sample = stored(chosen.dropDuplicates(["text"]).withColumn("half", F.pmod(F.xxhash64("text"), F.lit(2))), "toxicity")
+    texts_once = chosen.groupBy("text").agg(F.max("toxic").alias("toxic"))
+    sample = stored(texts_once.withColumn("half", F.pmod(F.xxhash64("text"), F.lit(2))), "toxicity")
     rows = []
     for half in (0, 1):
         other = ToxicityModel(learn_terms(sample.where(F.col("half") != half)))

@@ -37,6 +37,32 @@ def test_quotation_counts_apart():
     assert scorer.features(b"nothing here")[:4] == [0, 0, 0, 0]
 
 
+@pytest.mark.parametrize(
+    ("text", "is_quoted"),
+    [
+        ("“Hello.” You are a blarg. “Bye.”", False),
+        ('"Hello." You are a blarg. "Bye."', False),
+        ("He shouted “you are a blarg” and left", True),
+        ("„Du blarg“ rief er", True),
+        ("«blarg» et »blarg«", True),
+        ("a stray “ mark, then “hello” and blarg", False),
+        ("I said you are a blarg", False),
+        ("she said you are a blarg", True),
+        ("j'ai dit blarg", False),
+    ],
+)
+def test_only_words_between_paired_marks_or_after_a_report_are_quoted(text, is_quoted):
+    abuse, quoted, *_ = TextScorer(ToxicityModel(TERMS)).features(text.encode())
+    assert (quoted > 0, abuse > 0) == (is_quoted, not is_quoted)
+
+
+def test_copies_with_different_labels_count_as_toxic(spark):
+    texts = [prose(30, i) + (" you blarg" if i % 2 else "") for i in range(80)]
+    docs = documents(spark, texts + texts)
+    labels = spark.createDataFrame([(i, i % 2 if i < 80 else 0) for i in range(160)], "doc_id bigint, toxic int")
+    assert "blarg" in fit_toxicity(docs, labels).terms
+
+
 @pytest.mark.parametrize("text", ["_blarg_", "l’blarg", "so–blarg—then", "blarg…", "cafe\u0301 blarg", "__you_blarg__"])
 def test_hits_count_whatever_marks_join_them(text):
     assert TextScorer(ToxicityModel(TERMS)).features(text.encode())[0] > 0
