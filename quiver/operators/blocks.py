@@ -143,6 +143,7 @@ class QueryBlock:
     min_set: np.ndarray | None = None  # False where the request has no lower bound
     max_set: np.ndarray | None = None
     at: np.ndarray | None = None  # when each query was asked, if candidates have lifetimes
+    barred: Callable[[_Candidates, slice], np.ndarray] | None = None  # mask of candidates that some queries must not get
     aux: np.ndarray | None = None  # optional per-query number for a probe function (column "_aux")
 
     @property
@@ -209,6 +210,7 @@ class _Candidates:
         if metric == "cosine":
             self.ok &= self.norm > 0
         self.filtered = filtered
+        self.batch = batch
         self.group = None
         if filtered:
             # Exact text match: case, spaces and Unicode form all count.
@@ -256,6 +258,8 @@ def _filter_mask(c: _Candidates, qb: QueryBlock, sl: slice) -> np.ndarray:
     if qb.at is not None:
         at = qb.at[sl][:, None]
         mask &= (c.life[0] <= at) & (at < c.life[1])
+    if qb.barred is not None:
+        mask &= ~qb.barred(c, sl)
     return mask
 
 

@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from quiver.functions import vectors as V
 from quiver.operators import blocks
+from quiver.operators.distinct import search_distinct
 from quiver.operators.requests import answer_requests, classify_requests
 from quiver.sources.collections import fresh_path, product_fields, read_table
 
 
 BLOCK_BYTES = 1 << 16  # query vectors in a block of the blocked join
 BLOCK_ROWS = 20_000  # products in a block
+REPEAT = 0.001  # cosine distance up to which two descriptions are one item
 
 
 def _products(spark: SparkSession, tables: str) -> DataFrame:
@@ -108,6 +110,23 @@ def search_requests_replay(spark: SparkSession, tables: str, rejects_path: str |
     return answers
 
 
+def search_without_repeats(spark: SparkSession, tables: str, limit: float = REPEAT) -> DataFrame:
+    """Answer every search request from a feed full of copies, so that each item takes only one place in an answer.
+
+    Two rows are the same item if their description vectors nearly coincide,
+    whichever field is searched.  Rejected requests get no rows.
+    """
+    fields = product_fields(spark, tables)
+    asked = classify_requests(read_table(spark, tables, "search_requests"), list(fields.values())).where("status = 'ok'")
+    answers = None
+    for f in fields.values():
+        part = search_distinct(
+            read_table(spark, tables, "feed_records"), asked.where(F.col("field") == f.name), field=f, look=fields["text_vec"], limit=limit
+        )
+        answers = part if answers is None else answers.unionByName(part)
+    return answers
+
+
 def knn_custom_searcher(spark: SparkSession, tables: str, searcher=None, k: int = 10) -> DataFrame:
     """Top-10 for all text_vec requests through a user-supplied search routine run on each block.
 
