@@ -79,7 +79,7 @@ def near_copy_groups(spark: SparkSession, tables: str) -> DataFrame:
 def benchmark_hits(spark: SparkSession, tables: str) -> DataFrame:
     """How much of every document repeats benchmark items, and which."""
     docs, benchmark = read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark")
-    n_hit = F.aggregate("matches", F.lit(0).cast("bigint"), lambda total, m: total + m["end"] - m["start"])
+    n_hit = F.aggregate("hits", F.lit(0).cast("bigint"), lambda total, m: total + m["end"] - m["start"])
     return decontamination.find_benchmark_passages(docs, benchmark).select(
         "row.doc_id",
         "n_words",

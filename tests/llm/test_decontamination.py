@@ -6,7 +6,7 @@ from quiver.llm.decontamination import drop_contaminated, find_benchmark_passage
 from tests.llm.rows import ODD, by_id, documents, prose
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-BENCHMARK = [("a", prose(30, 21)), ("b", "Short one, here"), ("c", prose(12, 22)), ("d", None), ("e", "..."), ("10", prose(30, 21)), (None, "É9")]
+BENCHMARK = [("a", prose(30, 21)), ("b", "Short one, here"), ("c", prose(12, 22)), ("d", None), ("e", "..."), ("10", prose(30, 21)), (None, "É9"), ("on", "on " * 20)]
 PASSAGE = prose(30, 21).split()
 TEXTS = ODD + [
     "x " + " ".join(PASSAGE[3:13]) + " y",
@@ -15,11 +15,35 @@ TEXTS = ODD + [
     " ".join(PASSAGE) + " " + prose(12, 22),
     prose(5000, 23) + ", ".join(PASSAGE[:20]) + prose(3000, 24) + " é9",
     "é9 É9",
+    " ".join(PASSAGE[:15] + prose(12, 22).split()[:11] + PASSAGE[2:]),
+    "on " * 50,
 ]
 
 
+def split(text):
+    return WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+
+
+def longest(text):
+    """Matches that no word more could join at either end, by comparing all pairs of places."""
+    words, found = split(text), set()
+    for item, item_text in BENCHMARK:
+        own = split(item_text)
+        stands = {}
+        for j, word in enumerate(own):
+            stands.setdefault(word, []).append(j)
+        for i, word in enumerate(words):
+            for j in stands.get(word, []):
+                if i == 0 or j == 0 or words[i - 1] != own[j - 1]:
+                    n = 0
+                    while i + n < len(words) and j + n < len(own) and words[i + n] == own[j + n]:
+                        n += 1
+                    if n >= min(10, len(own)):
+                        found.add((i, i + n, item or "null"))
+    return found
+
+
 def brute(text):
-    split = lambda t: WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     words, hit, items = split(text), set(), set()
     joined = [tuple(words[i : i + 10]) for i in range(len(words))]
     for item, item_text in BENCHMARK:
@@ -36,10 +60,11 @@ def brute(text):
 @pytest.mark.parametrize("block_bytes", [1 << 20, 150])
 def test_hits_equal_brute_force(spark, block_bytes):
     benchmark = spark.createDataFrame(BENCHMARK, "item_id string, text string")
-    found = by_id(find_benchmark_passages(documents(spark, TEXTS), benchmark, block_bytes=block_bytes).select("row.*", "n_words", "matches", "items"))
+    found = by_id(find_benchmark_passages(documents(spark, TEXTS), benchmark, block_bytes=block_bytes).select("row.*", "n_words", "hits", "matches", "items"))
     for i, text in enumerate(TEXTS):
         r = found[i]
-        assert (r["n_words"], sum(m["end"] - m["start"] for m in r["matches"]), r["items"]) == brute(text)
+        assert {tuple(m) for m in r["matches"]} == longest(text)
+        assert (r["n_words"], sum(m["end"] - m["start"] for m in r["hits"]), r["items"]) == brute(text)
     kept = drop_contaminated(documents(spark, TEXTS), benchmark)
     assert sorted(r["doc_id"] for r in kept.collect()) == [i for i, t in enumerate(TEXTS) if not brute(t)[2]]
 
