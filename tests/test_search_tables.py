@@ -1,6 +1,7 @@
 """Table-scale exact search: the reference scenarios, brute force, and both execution plans."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -106,6 +107,58 @@ def test_broadcast_and_blocked_plans_agree_with_brute_force(spark, metric):
     assert dw == dn
 
 
+def test_blocks_of_both_tables_meet_in_every_partition(spark):
+    rng = np.random.default_rng(6)
+    cdf = spark.createDataFrame([(i, rng.normal(size=4).tolist()) for i in range(400)], "id long, v array<double>")
+    qdf = spark.createDataFrame([(i, rng.normal(size=4).tolist()) for i in range(60)], "query_id long, vector array<double>")
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "7"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        blocked = blocks.knn_search(cdf, qdf, vec_col="v", dim=4, metric="cosine", k=5, broadcast_bytes=256, block_rows=50)
+        assert ranked_ids(blocked) == ranked_ids(blocks.knn_search(cdf, qdf, vec_col="v", dim=4, metric="cosine", k=5))
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+@pytest.mark.parametrize("metric", ["cosine", "euclidean"])
+def test_running_bounds_keep_exact_answers_over_many_batches(spark, metric):
+    # Many small batches, ties, filters and a k above what the first batches hold.
+    rng = np.random.default_rng(8)
+    vectors = rng.integers(-2, 3, size=(900, 3)).astype(float)
+    table = pa.table({
+        "id": np.arange(900)[::-1], "v": pa.array(vectors.tolist(), pa.list_(pa.float64())),
+        "category": pa.array(["a", "b", None] * 300), "price": pa.array(rng.integers(0, 9, 900).astype(float)),
+    })
+    asked = [(q, rng.normal(size=3).tolist(), int(k), c, lo, None) for q, (k, c, lo) in enumerate([(3, None, None), (70, "a", 2.0), (400, "b", None), (40, None, 8.0)])]
+    names = ["query_id", "vector", "k", "category", "min_price", "max_price"]
+    queries = pa.table({n: pa.array(col, t) for n, col, t in zip(names, zip(*asked), [pa.int64(), pa.list_(pa.float64()), pa.int32(), pa.string(), pa.float64(), pa.float64()])})
+    qb = blocks.query_block_from_arrow(queries, 3, metric, None, True)
+    found = pa.Table.from_batches(blocks.topk_stream(
+        iter(table.to_batches(max_chunksize=50)), qb, vec_col="v", id_col="id", dim=3, metric=metric, include_invalid=True, exclude_self=False, filtered=True,
+    )).to_pylist()
+    rows = table.to_pylist()
+    for q, vector, k, category, lo, _ in asked:
+        fitting = [(r["id"], r["v"]) for r in rows if (category is None or r["category"] == category) and (lo is None or r["price"] >= lo)]
+        exact = {i: d for i, d in distances(fitting, vector, metric)}
+        got = [(r["id"], r["distance"]) for r in found if r["query_id"] == q]
+        wanted = sorted((d is None, d or 0.0) for d in exact.values())[:k]
+        assert len({i for i, _ in got}) == len(got) == len(wanted)
+        assert np.allclose([d or 0.0 for _, d in got], [d for _, d in wanted])
+        assert all((d is None) == (exact[i] is None) and (d is None or abs(d - exact[i]) < 1e-9) for i, d in got)
+
+
+def distances(rows, q, metric):
+    for i, v in rows:
+        a, b = np.array(v), np.array(q)
+        if metric == "euclidean":
+            yield i, float(np.linalg.norm(a - b))
+        else:
+            yield i, (1 - a @ b / (np.linalg.norm(a) * np.linalg.norm(b)) if a.any() else None)
+
+
 def test_self_join_excludes_self_but_keeps_equal_copies(spark):
     rows = [(1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [0.0, 1.0]), (4, [0.7, 0.7])]
     df = spark.createDataFrame(rows, "id long, v array<double>")
