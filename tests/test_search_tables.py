@@ -150,6 +150,27 @@ def test_running_bounds_keep_exact_answers_over_many_batches(spark, metric):
         assert all((d is None) == (exact[i] is None) and (d is None or abs(d - exact[i]) < 1e-9) for i, d in got)
 
 
+@pytest.mark.parametrize("metric", ["cosine", "euclidean"])
+def test_searcher_is_only_asked_where_answers_may_lie(metric):
+    rng = np.random.default_rng(12)
+    centres = rng.normal(size=(30, 6)) * 5
+    vectors = centres[np.arange(3000) % 30] + rng.normal(size=(3000, 6)) * 0.2
+    table = pa.table({"id": np.arange(3000), "v": pa.array(vectors.tolist(), pa.list_(pa.float64()))})
+    queries = pa.table({"query_id": np.arange(30), "vector": pa.array(centres.tolist(), pa.list_(pa.float64()))})
+    qb, seen = blocks.query_block_from_arrow(queries, 6, metric, 5, False), []
+
+    def searcher(block, metric, q, k):
+        seen.append(len(block))
+        return [*blocks.exact_searcher(block, metric, q, k), -1, len(block)]
+
+    options = dict(vec_col="v", id_col="id", dim=6, metric=metric, include_invalid=False, exclude_self=False, filtered=False)
+    asked, plain = (
+        pa.Table.from_batches(blocks.topk_stream(iter(table.to_batches(max_chunksize=500)), qb, searcher=s, **options)) for s in (searcher, None)
+    )
+    assert asked.equals(plain) and asked.num_rows == 150
+    assert sum(seen) < 30 * 3000 / 4  # rows handed over, of all pairs
+
+
 def distances(rows, q, metric):
     for i, v in rows:
         a, b = np.array(v), np.array(q)
