@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from quiver.operators.closegroups import close_groups, first_close, linking_pairs
+from quiver.operators.closegroups import _pivots, close_groups, first_close, in_cells, linking_pairs
 from quiver.operators.components import connected_components
 
 
@@ -43,6 +43,22 @@ def test_few_links_connect_a_clump():
     assert len(a) == len(b) == 999
 
 
+def test_only_pairs_across_the_mask_count():
+    X = np.array([[1.0, 0.0], [1.0, 0.001], [0.0, 1.0], [0.001, 1.0], [1.0, 0.002]])
+    a, b = linking_pairs(np.arange(5), X, 0.01, np.array([True, True, True, False, False]))
+    assert sorted(zip(a.tolist(), b.tolist(), strict=True)) == [(1, 0), (3, 2), (4, 0)]
+    assert len(linking_pairs(np.arange(2), X[:2], 0.01, np.array([True, True]))[0]) == 0
+
+
+def test_rows_of_a_clump_stay_in_one_cell(spark):
+    rng = np.random.default_rng(4)
+    centres = np.linalg.qr(rng.normal(size=(30, 30)))[0]
+    X = np.repeat(centres, 50, axis=0) + 0.03 * rng.normal(size=(1500, 30))
+    df = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(X)], "id long, v array<double>")
+    P = _pivots(df, "v", 30, 30)
+    assert in_cells(df, P, vec_col="v", dim=30, reach=0.2).count() == 1500
+
+
 def test_components(spark):
     links = [(i, i + 1) for i in range(1, 200)] + [(500, 300), (300, 400), (7, 7), (None, 3)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
