@@ -171,6 +171,39 @@ def test_searcher_is_only_asked_where_answers_may_lie(metric):
     assert sum(seen) < 30 * 3000 / 4  # rows handed over, of all pairs
 
 
+def test_queries_meet_only_rows_about_their_filters(monkeypatch):
+    rng, n = np.random.default_rng(3), 2000
+    price = [None if i % 11 == 0 else float("nan") if i % 13 == 0 else float(p) for i, p in enumerate(rng.integers(0, 100, n))]
+    vectors = [None if i % 17 == 0 else v for i, v in enumerate(rng.normal(size=(n, 4)).tolist())]
+    category = [None if i % 7 == 0 else "abcdefgh"[i % 8] for i in range(n)]
+    table = pa.table({"id": np.arange(n), "v": pa.array(vectors), "category": category, "price": pa.array(price, pa.float64())})
+    bounds = [(None, None), (20.0, 30.0), (90.0, None), (None, 5.0), (60.0, 40.0), (0.0, float("inf"))]
+    asked = [(c, *b) for c in (None, *"abcdefgh", "none") for b in bounds]
+    queries = pa.table({
+        "query_id": np.arange(len(asked)), "vector": pa.array(rng.normal(size=(len(asked), 4)).tolist()), "k": pa.array([30] * len(asked), pa.int32()),
+        **{name: pa.array(column, kind) for name, column, kind in zip(("category", "min_price", "max_price"), zip(*asked), (pa.string(), pa.float64(), pa.float64()))},
+    })
+    options = dict(vec_col="v", id_col="id", dim=4, metric="cosine", include_invalid=True, exclude_self=False, filtered=True)
+    qb, met, compare = blocks.query_block_from_arrow(queries, 4, "cosine", None, True), [], blocks._compare
+
+    def counted(c, qb, metric, best, include_invalid, exclude_self, rows=None):
+        met.append(len(c.ids) * (qb.size if rows is None else len(rows)))
+        compare(c, qb, metric, best, include_invalid, exclude_self, rows)
+
+    monkeypatch.setattr(blocks, "_compare", counted)
+    monkeypatch.setattr(blocks, "PRICE_PAIRS", 1, raising=False)
+    found = pa.Table.from_batches(blocks.topk_stream(iter(table.to_batches(max_chunksize=700)), qb, **options)).to_pylist()
+    for q, (wanted, low, high) in enumerate(asked):
+        fits = [
+            i for i in range(n)
+            if (wanted is None or category[i] == wanted) and (price[i] is not None or low is high is None)
+            and (low is None or not price[i] < low) and (high is None or price[i] <= high)
+        ]
+        far = {i: np.inf if vectors[i] is None else 1 - np.dot(vectors[i], qb.Q[q]) / np.linalg.norm(vectors[i]) / qb.qnorm[q] for i in fits}
+        assert [r["id"] for r in found if r["query_id"] == q] == sorted(fits, key=lambda i: (far[i], i))[:30]
+    assert sum(met) < n * len(asked) / 6
+
+
 def distances(rows, q, metric):
     for i, v in rows:
         a, b = np.array(v), np.array(q)
