@@ -86,7 +86,7 @@ def _sides(df: DataFrame, vectors: list[str], id_col: str, spread: bool = False)
     null matches null), each vector's length, and a tolerance-aware bucket of
     each vector's first element, with one side spread to the neighbouring
     buckets so no close pair is missed.  A row holding a NaN scalar can equal
-    nothing and takes no part.  The tolerant check of whole vectors then runs on
+    nothing and takes no part, nor does one that shares its scalars with no other.  The tolerant check of whole vectors then runs on
     these candidates only, so rows that merely share their scalars do not pair up.
 
     With ``spread`` a group of very many candidates is cut into blocks of about
@@ -101,9 +101,11 @@ def _sides(df: DataFrame, vectors: list[str], id_col: str, spread: bool = False)
     for v in vectors:
         keyed = keyed.withColumn(f"_len_{v}", F.coalesce(F.size(F.col(v)), F.lit(-1)))
     keyed, kinds, buckets = _first_element_buckets(keyed, vectors)
-    keys = list(scalars) + [f"_len_{v}" for v in vectors] + kinds + buckets
+    exact = list(scalars) + [f"_len_{v}" for v in vectors] + kinds
+    keys = exact + buckets
+    keyed = _not_alone(keyed, F.xxhash64(*exact))
     if spread:
-        keyed = _with_blocks(keyed, F.xxhash64(*[k for k in keys if k not in buckets]), id_col)
+        keyed = _with_blocks(keyed, F.xxhash64(*exact), id_col)
     right = keyed
     for bcol in buckets:
         right = right.withColumn(bcol, F.explode(F.array(F.col(bcol) - 1, F.col(bcol), F.col(bcol) + 1)))
@@ -119,6 +121,13 @@ def _sides(df: DataFrame, vectors: list[str], id_col: str, spread: bool = False)
     return a, b, reduce(lambda x, y: x & y, cond)
 
 
+def _not_alone(df: DataFrame, group: Column) -> DataFrame:
+    """The rows whose ``group`` holds another row too."""
+    df = df.withColumn("_group", group)
+    shared = df.groupBy("_group").agg(F.count(F.lit(1)).alias("_size")).where(F.col("_size") > 1)
+    return df.join(shared, "_group", "left_semi").drop("_group")
+
+
 def _with_blocks(df: DataFrame, group: Column, id_col: str) -> DataFrame:
     """Add ``_blocks``, the number of blocks of the row's ``group``, and ``_block``, the row's own."""
     df = df.withColumn("_group", group)
