@@ -1,5 +1,7 @@
 """Table-scale exact search: the reference scenarios, brute force, and both execution plans."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -204,6 +206,21 @@ def test_queries_meet_only_rows_about_their_filters(monkeypatch):
     assert sum(met) < n * len(asked) / 6
 
 
+def test_small_groups_with_many_queries_take_little_memory():
+    rng, n = np.random.default_rng(2), 4000
+    batch = pa.table({"id": np.arange(n), "v": pa.array(rng.normal(size=(n, 4)).tolist()), "cell": np.arange(n) // 10})
+    queries = pa.table({"query_id": np.arange(2000), "vector": pa.array(rng.normal(size=(2000, 4)).tolist())})
+    qb = blocks.query_block_from_arrow(queries, 4, "euclidean", 3, False)
+    options = dict(vec_col="v", id_col="id", dim=4, metric="euclidean", include_invalid=False, exclude_self=False, filtered=False)
+    everywhere = {cell: np.arange(2000) for cell in range(n // 10)}
+    tracemalloc.start()
+    grouped = pa.Table.from_batches(blocks.topk_stream(iter(batch.to_batches()), qb, group_col="cell", probes=lambda _: everywhere, **options))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert grouped.equals(pa.Table.from_batches(blocks.topk_stream(iter(batch.to_batches()), qb, **options)))
+    assert peak < 150e6, peak  # the 8 million pairs at once would take 64 MB for each number kept of them
+
+
 def distances(rows, q, metric):
     for i, v in rows:
         a, b = np.array(v), np.array(q)
