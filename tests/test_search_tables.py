@@ -206,6 +206,29 @@ def test_queries_meet_only_rows_about_their_filters(monkeypatch):
     assert sum(met) < n * len(asked) / 6
 
 
+def test_filtered_queries_meet_their_category_as_it_stood(monkeypatch):
+    rng, n = np.random.default_rng(9), 600
+    category, born = np.arange(n) % 6, rng.integers(0, 10, n)
+    gone, vectors = born + rng.integers(1, 10, n), rng.normal(size=(n, 3))
+    table = pa.table({
+        "id": np.arange(n), "v": pa.array(vectors.tolist()), "category": pa.array([str(c) for c in category]),
+        "price": pa.array([1.0] * n), "born": born, "gone": gone,
+    })
+    queries = pa.table({
+        "query_id": np.arange(60), "vector": pa.array(rng.normal(size=(60, 3)).tolist()), "category": pa.array([str(i % 6) for i in range(60)]),
+        "min_price": pa.nulls(60, pa.float64()), "max_price": pa.nulls(60, pa.float64()), "at": np.arange(60) // 6,
+    })
+    qb, met, compare = blocks.query_block_from_arrow(queries, 3, "euclidean", 4, True), [], blocks._compare
+    monkeypatch.setattr(blocks, "_compare", lambda c, qb, *a: (met.append(len(c.ids) * (len(a[4]) if len(a) > 4 else qb.size)), compare(c, qb, *a)))
+    options = dict(vec_col="v", id_col="id", dim=3, metric="euclidean", include_invalid=True, exclude_self=False, filtered=True)
+    found = pa.Table.from_batches(blocks.topk_stream(iter(table.to_batches()), qb, **options)).to_pylist()
+    for q in range(60):
+        there = np.flatnonzero((category == q % 6) & (born <= q // 6) & (q // 6 < gone))
+        nearest = there[np.argsort(np.linalg.norm(vectors[there] - qb.Q[q], axis=1))][:4]
+        assert [r["id"] for r in found if r["query_id"] == q] == nearest.tolist()
+    assert sum(met) == n * 60 / 6
+
+
 def test_small_groups_with_many_queries_take_little_memory():
     rng, n = np.random.default_rng(2), 4000
     batch = pa.table({"id": np.arange(n), "v": pa.array(rng.normal(size=(n, 4)).tolist()), "cell": np.arange(n) // 10})
