@@ -173,6 +173,40 @@ def test_searcher_is_only_asked_where_answers_may_lie(metric):
     assert sum(seen) < 30 * 3000 / 4  # rows handed over, of all pairs
 
 
+@pytest.mark.parametrize("metric", ["cosine", "euclidean"])
+@pytest.mark.parametrize("filtered", [False, True])
+def test_queries_meet_only_places_that_may_hold_their_nearest(monkeypatch, metric, filtered):
+    rng, n, asked = np.random.default_rng(21), 6000, 300
+    centres = rng.normal(size=(30, 6)) * 5
+    vectors = centres[rng.integers(0, 30, n)] + rng.normal(size=(n, 6)) * 0.2
+    vectors[:40] = vectors[40]  # ties
+    vectors[50], vectors[51] = 0.0, 1e160
+    table = pa.table({
+        "id": rng.permutation(n), "v": pa.array([None if i % 97 == 0 else v for i, v in enumerate(vectors.tolist())]),
+        "category": pa.array(["ab"[i % 2] for i in range(n)]), "price": pa.array(rng.integers(0, 9, n).astype(float)),
+    })
+    near = np.concatenate([centres[rng.integers(0, 30, asked - 2)] + rng.normal(size=(asked - 2, 6)) * 0.2, vectors[[40]], rng.normal(size=(1, 6)) * 1e3])
+    queries = pa.table({
+        "query_id": np.arange(asked), "vector": pa.array(near.tolist()), "k": pa.array(rng.integers(1, 12, asked), pa.int32()),
+        "category": pa.array([[None, "a", "b"][i % 3] for i in range(asked)]), "min_price": pa.array([[None, 3.0][i % 2] for i in range(asked)]),
+        "max_price": pa.nulls(asked, pa.float64()),
+    })
+    qb, met, compare = blocks.query_block_from_arrow(queries, 6, metric, None, filtered), [], blocks._compare
+
+    def counted(c, qb, metric, best, include_invalid, exclude_self, rows=None):
+        met.append(len(c.ids) * (qb.size if rows is None else len(rows)))
+        compare(c, qb, metric, best, include_invalid, exclude_self, rows)
+
+    options = dict(vec_col="v", id_col="id", dim=6, metric=metric, include_invalid=True, exclude_self=False, filtered=filtered)
+    plain = pa.Table.from_batches(blocks.topk_stream(iter(table.to_batches(max_chunksize=1500)), qb, **options))
+    monkeypatch.setattr(blocks, "_compare", counted)
+    monkeypatch.setattr(blocks, "PARTED_PAIRS", 1, raising=False)
+    monkeypatch.setattr(blocks, "MANY_QUERIES", 1, raising=False)
+    parted = pa.Table.from_batches(blocks.topk_stream(iter(table.to_batches(max_chunksize=1500)), qb, **options))
+    assert parted.equals(plain) and parted.num_rows == qb.k.sum()
+    assert sum(met) < n * asked / 5, sum(met) / n / asked
+
+
 def test_queries_meet_only_rows_about_their_filters(monkeypatch):
     rng, n = np.random.default_rng(3), 2000
     price = [None if i % 11 == 0 else float("nan") if i % 13 == 0 else float(p) for i, p in enumerate(rng.integers(0, 100, n))]
